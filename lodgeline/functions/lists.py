@@ -8,10 +8,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _outside_quotes(delimiter: str, quote: str) -> str:
-    """Regex matching ``delimiter`` only where an even number of quotes follows."""
-    d, q = re.escape(delimiter), re.escape(quote)
-    return f"{d}(?=(?:[^{q}]*{q}[^{q}]*{q})*[^{q}]*$)"
+# Marks item boundaries while splitting; a character list text never holds.
+_BOUNDARY = "\u0000"
+
+
+def split_outside_quotes(c: Column, quote: str, delimiter: str = ",") -> Column:
+    """Split on ``delimiter`` where it is not inside ``quote`` marks; quotes are dropped.
+
+    Splitting the text on the quote character leaves the quoted parts at odd
+    positions; delimiters are marked as boundaries only in the even parts,
+    then the parts are joined again and split on the boundaries.  Linear in
+    the text length, and an unbalanced quote quotes the rest of the text.
+    """
+    parts = F.split(c, re.escape(quote))
+    marked = F.transform(parts, lambda part, i: F.when(i % 2 == 0, F.replace(part, F.lit(delimiter),
+                                                                             F.lit(_BOUNDARY)))
+                         .otherwise(part))
+    return F.split(F.array_join(marked, ""), _BOUNDARY)
 
 
 def text_list_to_array(c: Column | str, opening: str, closing: str, quote: str) -> Column:
@@ -24,8 +37,7 @@ def text_list_to_array(c: Column | str, opening: str, closing: str, quote: str)
     """
     c = F.col(c) if isinstance(c, str) else c
     body = F.translate(c, opening + closing, "")
-    parts = F.split(body, _outside_quotes(",", quote))
-    items = F.transform(parts, lambda x: F.trim(F.translate(x, quote, "")))
+    items = F.transform(split_outside_quotes(body, quote), lambda x: F.trim(x))
     return F.filter(items, lambda x: x != F.lit(""))
 
 

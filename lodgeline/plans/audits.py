@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgeline.operators import audits
+from lodgeline.plans.columns import sql_flag, sql_legacy_list, sql_legacy_money, sql_list, sql_money, sql_percent
 from lodgeline.session import read_table
+from lodgeline.spec import LISTINGS
 
 
 def dedup_listing_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -53,3 +55,23 @@ SELECT CAST(concat(year(d), month(d), day(d)) AS BIGINT) AS legacy_day, count(*)
        min(d) AS first_date, max(d) AS last_date
 FROM d GROUP BY 1 HAVING count(*) >= 2
 """
+
+CLEANING_NULL_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", count({c}) AS n_present, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL AND {expr} IS NULL) AS n_lost FROM listings"
+    for c, expr in (
+        [(c, sql_flag(c)) for c in LISTINGS.flag_columns]
+        + [(c, sql_money(c)) for c in LISTINGS.money_columns]
+        + [(c, sql_percent(c)) for c in LISTINGS.percent_columns]
+    )
+)
+
+LEGACY_CLEANING_DIFF_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", count(*) AS n_rows, "
+    f"count(*) FILTER (WHERE ({new}) IS DISTINCT FROM ({old})) AS n_changed FROM listings"
+    for c, new, old in (
+        [(c, sql_money(c), f"CAST({sql_legacy_money(c)} AS DECIMAL(38,2))") for c in LISTINGS.money_columns]
+        + [(c, sql_list(c, "[]", chr(39)), sql_legacy_list(c, "[]" + chr(39))) for c in LISTINGS.bracket_list_columns]
+        + [(c, sql_list(c, "{}", chr(34)), sql_legacy_list(c, "{}" + chr(34))) for c in LISTINGS.brace_list_columns]
+    )
+)

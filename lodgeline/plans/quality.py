@@ -86,9 +86,9 @@ WITH rules AS (
   FROM quality_rules
   WHERE rule IN ('Complete', 'NonNegative', 'ContainedIn')
     AND field IN (SELECT column_name FROM (DESCRIBE listings))),
+wrapped AS (SELECT [COLUMNS(*)::VARCHAR] FROM listings),
 cells AS (
-  UNPIVOT INCLUDE NULLS (SELECT COLUMNS(*)::VARCHAR FROM listings)
-  ON COLUMNS(*) INTO NAME field VALUE val),
+  SELECT field, cell[1] AS val FROM (UNPIVOT wrapped ON COLUMNS(*) INTO NAME field VALUE cell)),
 n AS (SELECT count(*) AS n_rows FROM listings)
 SELECT r.field AS "column", r.rule, r.level, any_value(n.n_rows) AS n_rows,
        count(c.field) FILTER (WHERE CASE r.rule
@@ -100,6 +100,57 @@ FROM rules r CROSS JOIN n LEFT JOIN cells c ON c.field = r.field
 GROUP BY r.field, r.rule, r.extra, r.level
 """
 
+LIST_RULE_VIOLATIONS_SQL = """
+WITH rules AS (
+  SELECT DISTINCT field, rule, extra,
+         CASE rule WHEN 'NonNegative' THEN 'error' ELSE 'warning' END AS level
+  FROM quality_rules
+  WHERE rule IN ('Complete', 'NonNegative', 'ContainedIn')
+    AND field IN (SELECT column_name FROM (DESCRIBE listings))),
+wrapped AS (SELECT id AS _id, scrape_id AS _sid, last_scraped AS _ts, [COLUMNS(*)::VARCHAR] FROM listings),
+cells AS (
+  SELECT _id, _sid, _ts, field, cell[1] AS val
+  FROM (UNPIVOT wrapped ON COLUMNS(* EXCLUDE (_id, _sid, _ts)) INTO NAME field VALUE cell))
+SELECT c._id AS id, c._sid AS scrape_id, c._ts AS last_scraped, r.field AS "column", r.rule, r.level
+FROM cells c JOIN rules r ON c.field = r.field
+WHERE CASE r.rule
+        WHEN 'Complete' THEN c.val IS NULL
+        WHEN 'NonNegative' THEN TRY_CAST(c.val AS DOUBLE) < 0
+        ELSE c.val IS NOT NULL AND NOT list_contains(string_split(r.extra, ','), c.val) END
+"""
+
+DAILY_QUALITY_REPORT_SQL = """
+WITH rules AS (
+  SELECT DISTINCT field, rule, extra,
+         CASE rule WHEN 'NonNegative' THEN 'error' ELSE 'warning' END AS level
+  FROM quality_rules
+  WHERE rule IN ('Complete', 'NonNegative', 'ContainedIn')
+    AND field IN (SELECT column_name FROM (DESCRIBE listings))),
+wrapped AS (
+  SELECT CAST(year(last_scraped AT TIME ZONE 'UTC') AS INTEGER) AS _y,
+         CAST(month(last_scraped AT TIME ZONE 'UTC') AS INTEGER) AS _m,
+         CAST(day(last_scraped AT TIME ZONE 'UTC') AS INTEGER) AS _d,
+         [COLUMNS(*)::VARCHAR] FROM listings),
+cells AS (
+  SELECT _y, _m, _d, field, cell[1] AS val
+  FROM (UNPIVOT wrapped ON COLUMNS(* EXCLUDE (_y, _m, _d)) INTO NAME field VALUE cell)),
+days AS (
+  SELECT CAST(year(last_scraped AT TIME ZONE 'UTC') AS INTEGER) AS year,
+         CAST(month(last_scraped AT TIME ZONE 'UTC') AS INTEGER) AS month,
+         CAST(day(last_scraped AT TIME ZONE 'UTC') AS INTEGER) AS day, count(*) AS n_rows
+  FROM listings GROUP BY ALL)
+SELECT d.year, d.month, d.day, r.field AS "column", r.rule, r.level, any_value(d.n_rows) AS n_rows,
+       count(c.field) FILTER (WHERE CASE r.rule
+           WHEN 'Complete' THEN c.val IS NULL
+           WHEN 'NonNegative' THEN TRY_CAST(c.val AS DOUBLE) < 0
+           ELSE c.val IS NOT NULL AND NOT list_contains(string_split(r.extra, ','), c.val) END) AS n_violations,
+       CASE WHEN n_violations = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM days d CROSS JOIN rules r
+LEFT JOIN cells c ON c.field = r.field AND c._y IS NOT DISTINCT FROM d.year
+     AND c._m IS NOT DISTINCT FROM d.month AND c._d IS NOT DISTINCT FROM d.day
+GROUP BY d.year, d.month, d.day, r.field, r.rule, r.extra, r.level
+"""
+
 QUALITY_GATE_SQL = (
     "WITH report AS (" + QUALITY_REPORT_SQL + ") "
     "SELECT count(*) FILTER (WHERE status = 'fail' AND level = 'error') AS n_errors, "

@@ -15,6 +15,16 @@ from lodgeline.operators.features import build_model_table as model_rows
 from lodgeline.operators.features import trainable_report
 from lodgeline.operators.filters import filter_day
 from lodgeline.plans import jobs
+from lodgeline.plans.columns import (
+    sql_digits,
+    sql_flag,
+    sql_legacy_list,
+    sql_legacy_money,
+    sql_list,
+    sql_money,
+    sql_percent,
+    sql_text,
+)
 from lodgeline.plans.selections import staged_listings
 from lodgeline.session import read_table, workspace
 from lodgeline.sources.tables import read_table as read_path
@@ -71,3 +81,64 @@ def reprocess_day(spark: SparkSession, root: str, day: str = "2019-03-03") -> Da
     jobs.clean_job(spark, staged, f"{ws}/cleaned", "all")
     jobs.features_job(spark, f"{ws}/cleaned", f"{ws}/model", "all")
     return jobs.reprocess_day(spark, staged, f"{ws}/cleaned", f"{ws}/model", day)
+
+
+# Portable SQL of the staged, cleaned and model rows over a ``listings`` view.
+def _cleaned_cte(legacy: bool = False) -> str:
+    s = LISTINGS
+    if legacy:
+        parts = [f"CAST({f}(last_scraped AT TIME ZONE 'UTC') AS VARCHAR)" for f in ("year", "month", "day")]
+        keys = ("CAST(year(last_scraped AT TIME ZONE 'UTC') AS INTEGER) AS year, "
+                f"CAST({parts[0]} || {parts[1]} AS INTEGER) AS month, "
+                f"CAST({parts[0]} || {parts[1]} || {parts[2]} AS INTEGER) AS day")
+    else:
+        keys = ("CAST(year(last_scraped AT TIME ZONE 'UTC') AS INTEGER) AS year, "
+                "CAST(month(last_scraped AT TIME ZONE 'UTC') AS INTEGER) AS month, "
+                "CAST(day(last_scraped AT TIME ZONE 'UTC') AS INTEGER) AS day")
+    repl = [f"{sql_flag(c)} AS {c}" for c in s.flag_columns]
+    repl += [f"nullif({c}, '{s.sentinel}') AS {c}" for c in s.sentinel_columns]
+    if legacy:
+        repl += [f"{sql_legacy_list(c, '[]' + chr(39))} AS {c}" for c in s.bracket_list_columns]
+        repl += [f"{sql_legacy_list(c, '{}' + chr(34))} AS {c}" for c in s.brace_list_columns]
+        repl += [f"{sql_text(s.text_columns[-1])} AS {s.text_columns[-1]}"]
+        repl += [f"{sql_legacy_money(c)} AS {c}" for c in s.money_columns]
+    else:
+        repl += [f"{sql_list(c, '[]', chr(39))} AS {c}" for c in s.bracket_list_columns]
+        repl += [f"{sql_list(c, '{}', chr(34))} AS {c}" for c in s.brace_list_columns]
+        repl += [f"{sql_text(c)} AS {c}" for c in s.text_columns]
+        repl += [f"{sql_money(c)} AS {c}" for c in s.money_columns]
+    repl += [f"{sql_percent(c)} AS {c}" for c in s.percent_columns]
+    return (f"staged AS (SELECT *, {keys} FROM listings), "
+            f"cleaned AS (SELECT DISTINCT * REPLACE ({', '.join(repl)}) FROM staged)")
+
+
+CLEANED_CTE_SQL = _cleaned_cte()
+
+MODEL_CTE_SQL = (
+    "model AS (SELECT " + ", ".join(
+        "picture_url IS NOT NULL AS has_picture" if c == "has_picture"
+        else "coalesce(array_to_string(amenities, ','), '') AS amenities" if c == "amenities"
+        else f"{sql_digits('zipcode')} AS zipcode" if c == "zipcode"
+        else c
+        for c in LISTINGS.model_columns)
+    + " FROM cleaned) , fit AS (SELECT * FROM model WHERE "
+    + " AND ".join([f"{c} > 0" for c in LISTINGS.positive_columns]
+                   + [f"{c} IS NOT NULL" for c in LISTINGS.required_columns])
+    + ")"
+)
+
+CLEAN_LISTINGS_SQL = f"WITH {CLEANED_CTE_SQL} SELECT {', '.join(CLEANED_COLUMNS)} FROM cleaned"
+CLEAN_LISTINGS_LEGACY_SQL = f"WITH {_cleaned_cte(legacy=True)} SELECT {', '.join(CLEANED_COLUMNS)} FROM cleaned"
+BUILD_MODEL_TABLE_SQL = f"WITH {CLEANED_CTE_SQL}, {MODEL_CTE_SQL} SELECT * FROM fit"
+REPROCESS_DAY_SQL = BUILD_MODEL_TABLE_SQL + " WHERE year = 2019 AND month = 3 AND day = 3"
+
+TRAINABLE_ROWS_REPORT_SQL = (
+    f"WITH {CLEANED_CTE_SQL}, {MODEL_CTE_SQL} "
+    "SELECT year, month, day, count(*) AS n_rows, "
+    + ", ".join(f"count(*) FILTER (WHERE {c} IS NULL OR NOT {c} > 0) AS n_bad_{c}" for c in LISTINGS.positive_columns)
+    + ", " + ", ".join(f"count(*) FILTER (WHERE {c} IS NULL) AS n_no_{c}" for c in LISTINGS.required_columns)
+    + ", count(*) FILTER (WHERE " + " AND ".join(
+        [f"coalesce({c} > 0, FALSE)" for c in LISTINGS.positive_columns]
+        + [f"{c} IS NOT NULL" for c in LISTINGS.required_columns])
+    + ") AS n_kept FROM model GROUP BY year, month, day"
+)
