@@ -87,3 +87,27 @@ def test_r2_metrics_formula(spark):
     r = m.r2_metrics(df, F.col("side")).first()
     assert (r.n_train, r.n_test) == (1, 3)
     assert r.r2 == pytest.approx(1 - 0.5 / 2.0)
+
+
+def test_vector_sum_and_entries(spark, model_rows):
+    cols = LISTINGS.feature_columns
+    hashed = FeatureHasher(inputCols=list(cols), outputCol="v", numFeatures=1 << 18).transform(model_rows)
+    got = hashed.select("v", m.vector_sum("v").alias("s"), m.vector_entries("v").alias("e")).collect()
+    for r in got:
+        assert r.s == pytest.approx(float(r.v.values.sum()), rel=1e-12, abs=1e-9)
+        assert [(e.slot, e.value) for e in r.e] == list(zip(r.v.indices.tolist(), r.v.values.tolist()))
+
+
+def test_categorical_slots_match_vector_indexer(spark, model_rows):
+    from pyspark.ml.feature import VectorIndexer
+
+    cols = LISTINGS.feature_columns
+    hashed = FeatureHasher(inputCols=list(cols), outputCol="v", numFeatures=1 << 8).transform(model_rows)
+    want = VectorIndexer(inputCol="v", outputCol="i", maxCategories=4).fit(hashed).categoryMaps
+    got = {}
+    for r in m.categorical_slots(hashed.select("v"), "v", 4).collect():
+        got.setdefault(r.slot, {})[r.value] = r.category
+    # Slots no row sets hold only 0.0; categorical_slots leaves them out.
+    used = {int(k): {float(v): int(c) for v, c in codes.items()} for k, codes in want.items()
+            if any(float(v) != 0.0 for v in codes)}
+    assert got == used
