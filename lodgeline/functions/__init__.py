@@ -2,7 +2,7 @@
 
 from lodgeline.functions.dates import (
     key_date,
-    legacy_day_key,
+    legacy_day_number,
     legacy_partition_keys,
     partition_keys,
     utc_date,
@@ -33,7 +33,7 @@ __all__ = [
     "digits_to_int",
     "key_date",
     "legacy_currency_to_long",
-    "legacy_day_key",
+    "legacy_day_number",
     "legacy_list_to_array",
     "legacy_partition_keys",
     "normalize_text",

@@ -29,6 +29,11 @@ def partition_keys(ts: Column | str) -> dict[str, Column]:
     }
 
 
+def legacy_day_number(d: Column) -> Column:
+    """The legacy day key of a date: year, month and day written together unpadded."""
+    return F.concat(F.year(d).cast("string"), F.month(d).cast("string"), F.dayofmonth(d).cast("string"))
+
+
 def legacy_partition_keys(ts: Column | str) -> dict[str, Column]:
     """Day keys as older tables stored them: digits written together, unpadded.
 
@@ -37,22 +42,13 @@ def legacy_partition_keys(ts: Column | str) -> dict[str, Column]:
     by date; they exist only to read and compare tables written that way.
     """
     d = utc_date(ts)
-    y, m, dd = F.year(d).cast("string"), F.month(d).cast("string"), F.dayofmonth(d).cast("string")
     return {
         "year": F.year(d),
-        "month": F.concat(y, m).cast("int"),
-        "day": F.concat(y, m, dd).cast("int"),
+        "month": F.concat(F.year(d).cast("string"), F.month(d).cast("string")).cast("int"),
+        "day": legacy_day_number(d).cast("int"),
     }
 
 
-def legacy_day_key(ts: Column | str) -> Column:
-    """The legacy unpadded ``yyyyMd`` day key as a number."""
-    d = utc_date(ts)
-    return F.concat(
-        F.year(d).cast("string"), F.month(d).cast("string"), F.dayofmonth(d).cast("string")
-    ).cast("bigint")
-
-
 def key_date(year: str = "year", month: str = "month", day: str = "day") -> Column:
     """The date named by calendar partition keys (NULL when any key is NULL)."""
     return F.make_date(F.col(year), F.col(month), F.col(day))

@@ -37,14 +37,6 @@ def conflicting_rows(df: DataFrame, keys: tuple[str, ...] = ("id", "last_scraped
             .where(F.col("n_distinct") >= 2))
 
 
-def _unpivot(agg_row: DataFrame, names: list[str], fields: dict[str, str]) -> DataFrame:
-    """Turn one wide aggregate row into one row per name."""
-    structs = [F.struct(F.lit(n).alias("column"),
-                        *[F.col(f"{n}__{f}").cast("bigint").alias(f) for f in fields])
-               for n in names]
-    return agg_row.select(F.inline(F.array(*structs)))
-
-
 def cleaning_losses(df: DataFrame, spec: ListingsSpec = LISTINGS) -> DataFrame:
     """Per typed column: raw values present, and those the cleaner turned NULL."""
     cleaners = cleaned_columns(df, spec)
@@ -54,7 +46,9 @@ def cleaning_losses(df: DataFrame, spec: ListingsSpec = LISTINGS) -> DataFrame:
         raw = F.col(c)
         aggs.append(F.count(raw).alias(f"{c}__n_present"))
         aggs.append(F.count_if(raw.isNotNull() & cleaners[c].isNull()).alias(f"{c}__n_lost"))
-    return _unpivot(df.agg(*aggs), names, {"n_present": "", "n_lost": ""})
+    structs = [F.struct(F.lit(c).alias("column"), F.col(f"{c}__n_present").cast("bigint").alias("n_present"),
+                        F.col(f"{c}__n_lost").cast("bigint").alias("n_lost")) for c in names]
+    return df.agg(*aggs).select(F.inline(F.array(*structs)))
 
 
 def legacy_changes(df: DataFrame, spec: ListingsSpec = LISTINGS) -> DataFrame:
@@ -82,13 +76,8 @@ def legacy_changes(df: DataFrame, spec: ListingsSpec = LISTINGS) -> DataFrame:
 def legacy_day_collisions(df: DataFrame, date_column: str = "last_scraped") -> DataFrame:
     """Legacy ``yyyyMd`` day keys shared by two or more distinct scrape dates."""
     dates = (df.select(lf.utc_date(date_column).alias("d")).where(F.col("d").isNotNull()).distinct())
-    return (dates.groupBy(legacy_key_of_date(F.col("d")).alias("legacy_day"))
+    return (dates.groupBy(lf.legacy_day_number(F.col("d")).cast("bigint").alias("legacy_day"))
             .agg(F.count(F.lit(1)).cast("bigint").alias("n_dates"),
                  F.min("d").alias("first_date"), F.max("d").alias("last_date"))
             .where(F.col("n_dates") >= 2))
 
-
-def legacy_key_of_date(d: Column) -> Column:
-    """Legacy day key of a ``date`` column."""
-    return F.concat(F.year(d).cast("string"), F.month(d).cast("string"),
-                    F.dayofmonth(d).cast("string")).cast("bigint")

@@ -6,33 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgeline.operators import audits
 from lodgeline.plans.columns import sql_flag, sql_legacy_list, sql_legacy_money, sql_list, sql_money, sql_percent
-from lodgeline.session import read_table
+from lodgeline.session import load_table
 from lodgeline.spec import LISTINGS
 
 
 def dedup_listing_rows(spark: SparkSession, root: str) -> DataFrame:
     """Per scrape run: rows, distinct rows and exact repeats."""
-    return audits.duplicate_stats(read_table(spark, root, "listings"), by="scrape_id")
+    return audits.duplicate_stats(load_table(spark, root, "listings"), by="scrape_id")
 
 
 def conflicting_listing_rows(spark: SparkSession, root: str) -> DataFrame:
     """Listings scraped more than once on one day with differing values."""
-    return audits.conflicting_rows(read_table(spark, root, "listings"), keys=("id", "last_scraped"))
+    return audits.conflicting_rows(load_table(spark, root, "listings"), keys=("id", "last_scraped"))
 
 
 def cleaning_null_report(spark: SparkSession, root: str) -> DataFrame:
     """Per typed column: raw values present and values the cleaning turned NULL."""
-    return audits.cleaning_losses(read_table(spark, root, "listings"))
+    return audits.cleaning_losses(load_table(spark, root, "listings"))
 
 
 def legacy_cleaning_diff(spark: SparkSession, root: str) -> DataFrame:
     """Per money and list column: rows whose original and corrected cleaning differ."""
-    return audits.legacy_changes(read_table(spark, root, "listings"))
+    return audits.legacy_changes(load_table(spark, root, "listings"))
 
 
 def legacy_day_key_collisions(spark: SparkSession, root: str) -> DataFrame:
     """Legacy day keys shared by several scrape dates."""
-    return audits.legacy_day_collisions(read_table(spark, root, "listings"))
+    return audits.legacy_day_collisions(load_table(spark, root, "listings"))
 
 
 DEDUP_LISTING_ROWS_SQL = """

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeline import functions as lf
-from lodgeline.session import read_table
+from lodgeline.session import load_table
 from lodgeline.spec import LISTINGS
 
 KEYS = list(LISTINGS.key_columns)
@@ -64,7 +64,7 @@ def sql_digits(c: str) -> str:
 
 
 def _listings(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "listings")
+    return load_table(spark, root, "listings")
 
 
 def date_partition_keys(spark: SparkSession, root: str) -> DataFrame:

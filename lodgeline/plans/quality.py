@@ -7,33 +7,33 @@ from pyspark.sql import functions as F
 
 from lodgeline.operators import quality as q
 from lodgeline.operators.cleaning import add_partition_keys
-from lodgeline.session import read_table
+from lodgeline.session import load_table
 
 
 def _rules_for(spark: SparkSession, root: str, df: DataFrame) -> list[q.Rule]:
-    return q.load_rules(read_table(spark, root, "quality_rules"), df.columns)
+    return q.load_rules(load_table(spark, root, "quality_rules"), df.columns)
 
 
 def check_listing_schema(spark: SparkSession, root: str) -> DataFrame:
     """Every missing, extra and retyped column of listings against listing_schema."""
-    df = read_table(spark, root, "listings")
-    return q.schema_diff(spark, df.schema, read_table(spark, root, "listing_schema"))
+    df = load_table(spark, root, "listings")
+    return q.schema_diff(spark, df.schema, load_table(spark, root, "listing_schema"))
 
 
 def validate_rule_config(spark: SparkSession, root: str) -> DataFrame:
     """Status of every rule of quality_rules before use."""
-    return q.validate_rule_config(read_table(spark, root, "quality_rules"),
-                                  read_table(spark, root, "listing_schema").select("field"))
+    return q.validate_rule_config(load_table(spark, root, "quality_rules"),
+                                  load_table(spark, root, "listing_schema").select("field"))
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Every valid rule run over listings in one aggregate."""
-    df = read_table(spark, root, "listings")
+    df = load_table(spark, root, "listings")
     return q.quality_report(df, _rules_for(spark, root, df))
 
 
 def _rules_of_kind(spark: SparkSession, root: str, kind: str) -> DataFrame:
-    df = read_table(spark, root, "listings")
+    df = load_table(spark, root, "listings")
     rules = [r for r in _rules_for(spark, root, df) if r.rule == kind]
     return q.quality_report(df, rules).select("column", "level", "n_rows", "n_violations", "status")
 
@@ -60,22 +60,22 @@ def quality_gate(spark: SparkSession, root: str) -> DataFrame:
 
 def list_rule_violations(spark: SparkSession, root: str) -> DataFrame:
     """One row per listings row and valid rule it breaks."""
-    df = read_table(spark, root, "listings")
+    df = load_table(spark, root, "listings")
     return q.rule_violations(df, _rules_for(spark, root, df), ["id", "scrape_id", "last_scraped"])
 
 
 def daily_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """The rule suite run per UTC scrape day."""
-    df = add_partition_keys(read_table(spark, root, "listings"))
-    rules = q.load_rules(read_table(spark, root, "quality_rules"),
+    df = add_partition_keys(load_table(spark, root, "listings"))
+    rules = q.load_rules(load_table(spark, root, "quality_rules"),
                          [c for c in df.columns if c not in ("year", "month", "day")])
     return q.quality_report(df, rules, by=["year", "month", "day"])
 
 
 def reconcile_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Announced record counts of each scrape run against the rows loaded."""
-    return q.reconcile_counts(read_table(spark, root, "listings").select("scrape_id"),
-                              read_table(spark, root, "scrape_runs"))
+    return q.reconcile_counts(load_table(spark, root, "listings").select("scrape_id"),
+                              load_table(spark, root, "scrape_runs"))
 
 
 # Portable SQL over views listings, quality_rules, listing_schema, scrape_runs.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeline import functions as lf
-from lodgeline.session import read_table
+from lodgeline.session import load_table
 
 RUN_SPAN_DAYS = 2
 
@@ -20,9 +20,9 @@ def stale_scrape_rows(spark: SparkSession, root: str, span_days: int = RUN_SPAN_
     and rows without a date, are not judged.  The manifest is aggregated to one
     row per run before the join, so adaptive execution can broadcast it.
     """
-    runs = (read_table(spark, root, "scrape_runs").groupBy("scrape_id")
+    runs = (load_table(spark, root, "scrape_runs").groupBy("scrape_id")
             .agg(F.min(lf.utc_date("scraped_on")).alias("scraped_on")))
-    rows = read_table(spark, root, "listings").select(
+    rows = load_table(spark, root, "listings").select(
         "id", "scrape_id", "last_scraped", lf.utc_date("last_scraped").alias("_day"))
     j = rows.where(F.col("_day").isNotNull()).join(runs, "scrape_id")
     offset = F.datediff(F.col("_day"), F.col("scraped_on"))
@@ -49,7 +49,7 @@ def market_monthly_prices(spark: SparkSession, root: str) -> DataFrame:
     everything else is exact.  All aggregates are partial before the shuffle,
     so a market holding a large share of rows does not form one hot task.
     """
-    df = read_table(spark, root, "listings")
+    df = load_table(spark, root, "listings")
     d = lf.utc_date("last_scraped")
     price = lf.currency_to_decimal("price")
     return (df.select("market", "id", F.year(d).alias("year"), F.month(d).alias("month"), price.alias("p"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgeline.operators.cleaning import add_partition_keys
 from lodgeline.operators.filters import filter_all, filter_date_range, filter_day, filter_lookback
-from lodgeline.session import read_table
+from lodgeline.session import load_table
 from lodgeline.spec import LISTINGS
 
 SELECTION_COLUMNS = ["id", "scrape_id", "last_scraped", "price", "availability_30", "year", "month", "day"]
@@ -20,7 +20,7 @@ SELECTION_COLUMNS = ["id", "scrape_id", "last_scraped", "price", "availability_3
 
 def staged_listings(spark: SparkSession, root: str) -> DataFrame:
     """The listings rows with their UTC day keys, as the ingest job stages them."""
-    return add_partition_keys(read_table(spark, root, "listings"))
+    return add_partition_keys(load_table(spark, root, "listings"))
 
 
 def select_day(spark: SparkSession, root: str, run_date: str = "2019-03-03") -> DataFrame:
@@ -53,7 +53,7 @@ DEFAULT_PREDICATES = (
 def select_by_predicates(spark: SparkSession, root: str,
                          predicates: tuple[str, ...] | list[str] = DEFAULT_PREDICATES) -> DataFrame:
     """Listings rows for which every SQL predicate holds (NULL drops the row)."""
-    df = filter_all(read_table(spark, root, "listings"), list(predicates))
+    df = filter_all(load_table(spark, root, "listings"), list(predicates))
     return df.select("id", "scrape_id", "last_scraped", "room_type", "accommodates", "bedrooms", "price",
                      "availability_30")
 

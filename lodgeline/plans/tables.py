@@ -26,7 +26,7 @@ from lodgeline.plans.columns import (
     sql_text,
 )
 from lodgeline.plans.selections import staged_listings
-from lodgeline.session import read_table, workspace
+from lodgeline.session import load_table, workspace
 from lodgeline.sources.tables import read_table as read_path
 from lodgeline.sources.tables import write_partitioned
 from lodgeline.spec import LISTINGS
@@ -40,7 +40,7 @@ CLEANED_COLUMNS = [
 
 def _staged_table(spark: SparkSession, root: str, ws: str) -> str:
     path = f"{ws}/staged"
-    jobs.write_staged(read_table(spark, root, "listings"), path)
+    jobs.write_staged(load_table(spark, root, "listings"), path)
     return path
 
 
@@ -55,7 +55,7 @@ def clean_listings_legacy(spark: SparkSession, root: str, run_date: str = "all")
     """The original cleaning, defects and legacy day keys included, written and read back."""
     ws = workspace(spark, "clean-legacy")
     staged = f"{ws}/staged"
-    raw = read_table(spark, root, "listings")
+    raw = load_table(spark, root, "listings")
     write_partitioned(add_partition_keys(raw, legacy=True), staged, LISTINGS.partition_columns)
     return jobs.clean_job(spark, staged, f"{ws}/cleaned", run_date, legacy=True).select(*CLEANED_COLUMNS)
 

@@ -42,6 +42,6 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one Parquet table of a data folder by name."""
     return spark.read.parquet(table_path(root, name))

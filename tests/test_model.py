@@ -12,13 +12,13 @@ from lodgeline.operators import model as m
 from lodgeline.operators.cleaning import add_partition_keys, clean_listings
 from lodgeline.operators.features import build_model_table
 from lodgeline.operators.ranking import dense_position, frequency_labels
-from lodgeline.session import read_table
+from lodgeline.session import load_table
 from lodgeline.spec import LISTINGS
 
 
 @pytest.fixture(scope="module")
 def model_rows(spark, root_dir):
-    return build_model_table(clean_listings(add_partition_keys(read_table(spark, f"{root_dir}/odd", "listings"))))
+    return build_model_table(clean_listings(add_partition_keys(load_table(spark, f"{root_dir}/odd", "listings"))))
 
 
 def test_feature_sum_equals_hashed_vector_sum(model_rows):

@@ -7,7 +7,7 @@ import pytest
 from lodgeline.operators.filters import filter_date_range, filter_day
 from lodgeline.plans import audits, columns, model, quality, selections, tables
 from lodgeline.plans import jobs
-from lodgeline.session import read_table
+from lodgeline.session import load_table
 from lodgeline.sources.tables import read_table as read_path
 
 
@@ -21,7 +21,7 @@ def test_day_filter_reaches_the_parquet_scan(spark, sf001):
 
 
 def test_day_filters_prune_partitions(spark, sf001, scratch):
-    jobs.write_staged(read_table(spark, sf001, "listings"), f"{scratch}/staged")
+    jobs.write_staged(load_table(spark, sf001, "listings"), f"{scratch}/staged")
     staged = read_path(spark, f"{scratch}/staged")
     assert "PartitionFilters: [isnotnull(year" in plan(filter_day(staged, "2019-03-03"))
     ranged = plan(filter_date_range(staged, "2019-02-01", "2019-03-31"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from decimal import Decimal, InvalidOperation
 
 from lodgeline.plans import reports
-from lodgeline.session import read_table
+from lodgeline.session import load_table
 
 
 def parse_price(text):
@@ -18,7 +18,7 @@ def parse_price(text):
 
 
 def test_market_monthly_prices(spark, odd_dir):
-    pdf = read_table(spark, odd_dir, "listings").select("market", "id", "last_scraped", "price").toPandas()
+    pdf = load_table(spark, odd_dir, "listings").select("market", "id", "last_scraped", "price").toPandas()
     pdf["p"] = pdf["price"].map(parse_price)
     pdf["year"] = pdf["last_scraped"].dt.year
     pdf["month"] = pdf["last_scraped"].dt.month

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lodgeline.operators.cleaning import add_partition_keys, clean_listings, dedup_rows
 from lodgeline.operators.features import build_model_table, trainable_report
 from lodgeline.plans import jobs
-from lodgeline.session import read_table
+from lodgeline.session import load_table
 from lodgeline.sources.tables import read_table as read_path
 from lodgeline.sources.tables import write_partitioned
 
@@ -36,7 +36,7 @@ def test_day_overwrite_replaces_only_that_day(spark, scratch):
 
 
 def test_clean_and_features_jobs_rerun_one_day(spark, sf001, scratch):
-    raw = read_table(spark, sf001, "listings")
+    raw = load_table(spark, sf001, "listings")
     staged, cleaned, model = f"{scratch}/staged", f"{scratch}/cleaned", f"{scratch}/model"
     jobs.write_staged(raw, staged)
     jobs.clean_job(spark, staged, cleaned, "ALL")
@@ -51,7 +51,7 @@ def test_clean_and_features_jobs_rerun_one_day(spark, sf001, scratch):
 
 
 def test_trainable_report_matches_model_rows(spark, odd_dir):
-    cleaned = clean_listings(add_partition_keys(read_table(spark, odd_dir, "listings")))
+    cleaned = clean_listings(add_partition_keys(load_table(spark, odd_dir, "listings")))
     report = {(r.year, r.month, r.day): r.n_kept for r in trainable_report(cleaned).collect()}
     model = build_model_table(cleaned).groupBy("year", "month", "day").count().collect()
     kept = {(r.year, r.month, r.day): r["count"] for r in model}
@@ -60,7 +60,7 @@ def test_trainable_report_matches_model_rows(spark, odd_dir):
 
 
 def test_model_table_shape(spark, odd_dir):
-    model = build_model_table(clean_listings(add_partition_keys(read_table(spark, odd_dir, "listings"))))
+    model = build_model_table(clean_listings(add_partition_keys(load_table(spark, odd_dir, "listings"))))
     assert len(model.columns) == 27
     types = dict(model.dtypes)
     assert types["price"] == "decimal(18,2)" and types["zipcode"] == "int" and types["amenities"] == "string"
