@@ -138,3 +138,28 @@ def test_partition_keys_are_utc(spark, zone):
         df.unpersist()
     assert got == [(2018, 12, 6), (2019, 1, 11), (2019, 11, 1), (None, None, None)]
     assert old == [(2018, 201812, 2018126), (2019, 20191, 2019111), (2019, 201911, 2019111), (None, None, None)]
+
+
+def scan_list(text, opening, closing, quote):
+    """Reference parser: drop bracket characters, split on commas outside quotes left to right."""
+    if text is None:
+        return None
+    body = "".join(ch for ch in text if ch not in (opening, closing))
+    items, current, quoted = [], [], False
+    for ch in body:
+        if ch == quote:
+            quoted = not quoted
+        elif ch == "," and not quoted:
+            items.append("".join(current))
+            current = []
+        else:
+            current.append(ch)
+    items.append("".join(current))
+    return [i.strip(" ") for i in items if i.strip(" ")]
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(alphabet='ab ,"{}\'’é\t', max_size=14)), min_size=1, max_size=10))
+def test_list_parsing_matches_a_scanner(spark, values):
+    assert apply(spark, lf.brace_list_to_array, values) == [scan_list(v, "{", "}", '"') for v in values]
+    assert apply(spark, lf.bracket_list_to_array, values) == [scan_list(v, "[", "]", "'") for v in values]
