@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lodgeline.operators.cleaning import add_partition_keys, clean_listings, clean_listings_legacy
 from lodgeline.operators.features import build_model_table
 from lodgeline.operators.filters import filter_day
+from lodgeline.operators.quality import QualityGateError, enforce_gate, load_rules, quality_report, schema_diff
 from lodgeline.sources.tables import read_table, write_partitioned
 from lodgeline.spec import LISTINGS, ListingsSpec
 
@@ -28,6 +29,24 @@ def write_staged(raw: DataFrame, staged_path: str, spec: ListingsSpec = LISTINGS
     write_partitioned(stage(raw, spec), staged_path, spec.partition_columns)
 
 
+def gated_stage(raw: DataFrame, staged_path: str, schema_table: DataFrame, rules_table: DataFrame,
+                spec: ListingsSpec = LISTINGS) -> dict:
+    """Check a whole listings table, then stage it; nothing is written when the check fails.
+
+    The table must match the schema contract (every missing, extra or retyped
+    column is reported) and no error-level rule may fail; failed warning rules
+    are only returned.  Raises ``QualityGateError`` otherwise.  Returns the
+    gate's counts and verdict.
+    """
+    diff = schema_diff(raw.sparkSession, raw.schema, schema_table).where("status <> 'ok'").collect()
+    if diff:
+        detail = "; ".join(f"{r['column']} {r['status']}" for r in diff)
+        raise QualityGateError(f"schema does not match the contract: {detail}")
+    gate = enforce_gate(quality_report(raw, load_rules(rules_table, raw.columns, spec.rule_levels)))
+    write_staged(raw, staged_path, spec)
+    return gate
+
+
 def clean_job(spark: SparkSession, staged_path: str, cleaned_path: str,
               run_date: str | dt.date | None = "all", spec: ListingsSpec = LISTINGS,
               legacy: bool = False) -> DataFrame:

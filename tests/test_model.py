@@ -111,3 +111,13 @@ def test_categorical_slots_match_vector_indexer(spark, model_rows):
     used = {int(k): {float(v): int(c) for v, c in codes.items()} for k, codes in want.items()
             if any(float(v) != 0.0 for v in codes)}
     assert got == used
+
+
+def test_r2_matches_regression_evaluator(spark):
+    from pyspark.ml.evaluation import RegressionEvaluator
+
+    rnd = random.Random(3)
+    rows = [(float(x), float(x) + rnd.uniform(-2, 2), "test") for x in range(50)]
+    df = spark.createDataFrame(rows, "label double, prediction double, side string")
+    want = RegressionEvaluator(metricName="r2", labelCol="label", predictionCol="prediction").evaluate(df)
+    assert m.r2_metrics(df, F.col("side")).first().r2 == pytest.approx(want, rel=1e-12)

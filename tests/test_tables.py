@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+
+import pytest
 
 from pyspark.sql import functions as F
 
 from lodgeline.operators.cleaning import add_partition_keys, clean_listings, dedup_rows
 from lodgeline.operators.features import build_model_table, trainable_report
+from lodgeline.operators.quality import QualityGateError
 from lodgeline.plans import jobs
 from lodgeline.session import load_table
 from lodgeline.sources.tables import read_table as read_path
@@ -68,3 +72,19 @@ def test_model_table_shape(spark, odd_dir):
                       "AND accommodates > 0 AND property_type IS NOT NULL)").count()
     assert bad == 0
     assert model.where(F.col("amenities").isNull()).count() == 0
+
+
+def test_gated_stage_writes_nothing_on_error(spark, odd_dir, scratch):
+    raw = load_table(spark, odd_dir, "listings")
+    schema, rules = load_table(spark, odd_dir, "listing_schema"), load_table(spark, odd_dir, "quality_rules")
+    bad = raw.withColumn("beds", F.lit(-1))
+    with pytest.raises(QualityGateError, match="beds NonNegative"):
+        jobs.gated_stage(bad, f"{scratch}/bad", schema, rules)
+    assert not os.path.exists(f"{scratch}/bad")
+    with pytest.raises(QualityGateError, match="schema does not match"):
+        jobs.gated_stage(raw.drop("beds"), f"{scratch}/bad", schema, rules)
+    ok = raw.where("coalesce(beds, 0) >= 0 AND coalesce(bathrooms, 0) >= 0 AND coalesce(bedrooms, 0) >= 0 "
+                   "AND coalesce(minimum_nights, 0) >= 0 AND coalesce(availability_365, 0) >= 0")
+    gate = jobs.gated_stage(ok, f"{scratch}/ok", schema, rules)
+    assert gate["verdict"] in ("pass", "warning")
+    assert read_path(spark, f"{scratch}/ok").count() == ok.count()
