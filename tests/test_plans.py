@@ -52,3 +52,18 @@ def test_no_python_evaluation(spark, sf001, query):
     p = plan(query(spark, sf001))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in p
+
+
+def test_stream_refresh_reads_only_touched_days(spark, sf001, scratch):
+    from functools import reduce
+    from operator import and_, or_
+
+    from pyspark.sql import functions as F
+
+    jobs.write_staged(load_table(spark, sf001, "listings"), f"{scratch}/staged")
+    staged = read_path(spark, f"{scratch}/staged")
+    days = [(2019, 3, 3), (None, None, None)]
+    cond = reduce(or_, [reduce(and_, [F.col(k).eqNullSafe(F.lit(v)) for k, v in zip(("year", "month", "day"), d)])
+                        for d in days])
+    p = plan(staged.where(cond))
+    assert "PartitionFilters: [" in p and "year" in p.split("PartitionFilters: [")[1].split("]")[0]
