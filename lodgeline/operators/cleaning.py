@@ -7,7 +7,6 @@ plan stays a single whole-stage-codegen span over the scan.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from lodgeline import functions as lf
 from lodgeline.spec import LISTINGS, ListingsSpec

@@ -9,7 +9,6 @@ included.  The SQL constants state the same results in portable SQL over a
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lodgeline import functions as lf
 from lodgeline.session import load_table

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lodgeline.operators import quality as q
 from lodgeline.operators.cleaning import add_partition_keys
