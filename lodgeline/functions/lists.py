@@ -52,7 +52,7 @@ def brace_list_to_array(c: Column | str) -> Column:
 
 
 def legacy_list_to_array(c: Column | str, strip_chars: str) -> Column:
-    """Older list parsing: drop ``strip_chars`` anywhere, split on every comma.
+    """Pre-migration list parsing: drop ``strip_chars`` anywhere, split on every comma.
 
     Items keep their spaces, quoted commas split, and an empty list gives one
     empty item.

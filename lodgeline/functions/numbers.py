@@ -20,7 +20,7 @@ def currency_to_decimal(c: Column | str, symbols: str = "$,") -> Column:
 
 
 def legacy_currency_to_long(c: Column | str) -> Column:
-    """Older money parsing: drop ``$`` only and keep the whole-number part.
+    """Pre-migration money parsing: drop ``$`` only and keep the whole-number part.
 
     A thousands comma makes the value NULL and cents are cut off.
     """

@@ -52,7 +52,7 @@ def cleaning_losses(df: DataFrame, spec: ListingsSpec = LISTINGS) -> DataFrame:
 
 
 def legacy_changes(df: DataFrame, spec: ListingsSpec = LISTINGS) -> DataFrame:
-    """Per money and list column: rows whose original and corrected values differ.
+    """Per money and list column: rows whose pre-migration and corrected values differ.
 
     Money compares as numbers; lists item by item.  A row counts when the
     values differ or exactly one is NULL.

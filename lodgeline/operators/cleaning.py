@@ -40,7 +40,7 @@ def cleaned_columns(df: DataFrame, spec: ListingsSpec = LISTINGS) -> dict[str, C
 
 
 def legacy_cleaned_columns(df: DataFrame, spec: ListingsSpec = LISTINGS) -> dict[str, Column]:
-    """The original cleaners, defects included, for comparison with old tables.
+    """The pre-migration cleaners, defects included, to compare with tables written before the migration.
 
     Only the last free-text column is normalised, lists split on every comma
     without trimming, and money keeps its thousands comma (so such values
@@ -83,5 +83,5 @@ def clean_listings(staged: DataFrame, spec: ListingsSpec = LISTINGS) -> DataFram
 
 
 def clean_listings_legacy(staged: DataFrame, spec: ListingsSpec = LISTINGS) -> DataFrame:
-    """The original cleaning, defects included (see ``legacy_cleaned_columns``)."""
+    """The pre-migration cleaning, defects included (see ``legacy_cleaned_columns``)."""
     return dedup_rows(staged.withColumns(legacy_cleaned_columns(staged, spec)))

@@ -26,7 +26,7 @@ def cleaning_null_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def legacy_cleaning_diff(spark: SparkSession, root: str) -> DataFrame:
-    """Per money and list column: rows whose original and corrected cleaning differ."""
+    """Per money and list column: rows whose pre-migration and corrected cleaning differ."""
     return audits.legacy_changes(load_table(spark, root, "listings"))
 
 

@@ -36,7 +36,7 @@ def sql_list(c: str, brackets: str, quote: str) -> str:
 
 
 def sql_legacy_list(c: str, strip: str) -> str:
-    """Portable SQL of the original list parsing."""
+    """Portable SQL of the pre-migration list parsing."""
     return f"string_split(translate({c}, '{strip.replace(chr(39), chr(39) * 2)}', ''), ',')"
 
 

@@ -52,7 +52,7 @@ def clean_listings(spark: SparkSession, root: str, run_date: str = "all") -> Dat
 
 
 def clean_listings_legacy(spark: SparkSession, root: str, run_date: str = "all") -> DataFrame:
-    """The original cleaning, defects and legacy day keys included, written and read back."""
+    """The pre-migration cleaning, defects and legacy day keys included, written and read back."""
     ws = workspace(spark, "clean-legacy")
     staged = f"{ws}/staged"
     raw = load_table(spark, root, "listings")
