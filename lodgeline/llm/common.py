@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import sys
+from types import ModuleType
+
 from pyspark.sql import DataFrame
 
 from lodgeline.session import workspace
@@ -24,3 +27,9 @@ def free_name(df: DataFrame, base: str) -> str:
     while base.lower() in taken:
         base += "_"
     return base
+
+
+def worker_state() -> dict:
+    """A dictionary that lives as long as the Python process; a worker of Spark runs many tasks one after another."""
+    name = "lodgeline_worker_state"
+    return vars(sys.modules.setdefault(name, ModuleType(name)))

@@ -22,8 +22,8 @@ BUCKETS = 4096
 
 def word_count(text: str) -> Column:
     """Number of words between ASCII white space; 0 for null."""
-    words = F.btrim(F.coalesce(F.col(text), F.lit("")), F.lit(" \t\n\v\f\r"))
-    return F.when(words == "", 0).otherwise(F.size(F.split(words, "[ \t\n\\x0B\f\r]+"))).cast("bigint")
+    words = F.split(F.coalesce(F.col(text), F.lit("")), "[ \t\n\\x0B\f\r]+")
+    return F.size(F.array_remove(words, "")).cast("bigint")
 
 
 def cyclic_weights(sources: DataFrame, cycle: tuple[float, ...]) -> DataFrame:

@@ -23,16 +23,21 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgeline.llm.common import stored
+from lodgeline.llm.common import stored, worker_state
 from lodgeline.session import workspace
 
 MANIFEST = "shard int, path string, n_docs bigint, n_null bigint, n_ids bigint, width int"
 #: Every so many values the position of a value's bit is kept for ``select``.
 SAMPLE = 256
 #: Words of which a task remembers the ids.
-REMEMBERED = 1_000_000
-#: A single space between other characters: the tokenizer starts a new piece there, whatever stands around it.
-_GAP = re.compile(r"(?<=\S) (?=\S)")
+REMEMBERED = 700_000
+#: A single space between other characters: a byte-level tokenizer starts a new piece there in any case.
+_GAP, _WIDE = re.compile(r"(?<=\S) (?=\S)"), re.compile(r"\s\s")
+#: Latin letters and then ASCII punctuation without the apostrophe: two pieces.
+_PLAIN = re.compile(r"([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]+)([!-&(-/:-@\[-`{-~]*)")
+#: The characters that stand for bytes in byte-level vocabularies: printable ones for themselves, the others from 256 on.
+_HIDDEN = [*range(33), *range(127, 161), 173]
+_BYTE_CHARS = {byte: 256 + i for i, byte in enumerate(_HIDDEN)}
 
 
 class EliasFano:
@@ -96,28 +101,53 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
 
 
 class Encoder:
-    """Token ids of texts, each word sent to the tokenizer once and then remembered."""
+    """Token ids of texts.
+
+    A byte-level tokenizer without a normalizer treats each word by itself, so each is looked up once and then remembered;
+    plain words of letters go straight to the tokenizer's merge model.  Any other tokenizer gets whole texts.
+    """
 
     def __init__(self, tokenizer_file: str, end_id: int, dtype: str):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.dtype = Tokenizer.from_file(tokenizer_file), dtype
-        self.end, self.first, self.later = np.array([end_id], dtype).tobytes(), {}, {}
+        before = self.tokenizer.pre_tokenizer
+        self.by_word = type(before).__name__ == "ByteLevel" and not before.add_prefix_space and before.use_regex and self.tokenizer.normalizer is None
+        self.end = np.array([end_id], dtype).tobytes()
+        self.first, self.later, self.tails = {}, {}, {"": b""}  # words at the start, after a space, and punctuation
+
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
+        return [np.array(f.ids, self.dtype).tobytes() for f in found]
+
+    def _piece(self, piece: str) -> bytes:
+        tokens = self.tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(_BYTE_CHARS))
+        return np.array([t.id for t in tokens], self.dtype).tobytes()
 
     def _learn(self, known: dict[str, bytes], words: set[str], before: str) -> None:
-        new = [w for w in words if w not in known]
-        for word, found in zip(new, self.tokenizer.encode_batch([before + w for w in new], add_special_tokens=False)):
-            known[word] = np.array(found.ids, self.dtype).tobytes()
+        rest = []
+        for word in words.difference(known):
+            if plain := _PLAIN.fullmatch(word):
+                letters, tail = plain.groups()
+                if tail not in self.tails:
+                    self.tails[tail] = self._piece(tail)
+                known[word] = (known.get(letters) or self._piece(before + letters)) + self.tails[tail]
+            else:
+                rest.append(word)
+        for i in range(0, len(rest), 2000):
+            known.update(zip(rest[i : i + 2000], self._whole([before + w for w in rest[i : i + 2000]])))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, with the end id."""
-        if len(self.later) > REMEMBERED or len(self.first) > REMEMBERED:
-            self.first, self.later = {}, {}
-        parts = [_GAP.split(t) for t in texts]
+        if not self.by_word:
+            return [ids + self.end for ids in self._whole(texts)]
+        if len(self.later) + len(self.first) + len(self.tails) > REMEMBERED:
+            self.first, self.later, self.tails = {}, {}, {"": b""}
+        parts = [_GAP.split(t) if _WIDE.search(t) else t.split(" ") for t in texts]
         self._learn(self.first, {p[0] for p in parts}, "")
         self._learn(self.later, {w for p in parts for w in p[1:]}, " ")
-        known = self.later.__getitem__
-        return [b"".join([self.first[p[0]], *map(known, p[1:]), self.end]) for p in parts]
+        later = self.later.__getitem__
+        return [b"".join([self.first[p[0]], *map(later, p[1:]), self.end]) for p in parts]
 
 
 def write_tokens(docs: DataFrame, tokenizer_file: str, end_id: int, doc_id: str = "doc_id", text: str = "text", width: int = 2, out: str | None = None) -> DataFrame:
@@ -138,13 +168,14 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, end_id: int, doc_id: str
             if not len(rows):
                 continue
             if encoder is None:
-                encoder = Encoder(tokenizer_file, end_id, dtype)
+                encoder = worker_state().setdefault(("encoder", tokenizer_file, end_id, dtype), None) or Encoder(tokenizer_file, end_id, dtype)
+                worker_state()["encoder", tokenizer_file, end_id, dtype] = encoder
                 files.create_dir(path.rpartition("/")[0])
                 sink = files.open_output_stream(f"{path}.ids")
             n_null += int(rows["doc_id"].isna().sum())
             ids.append(rows["doc_id"].dropna().to_numpy("int64"))
-            for start in range(0, len(rows), 500):
-                parts = encoder.encode(rows["text"].iloc[start : start + 500].fillna("").tolist())
+            for start in range(0, len(rows), 200):
+                parts = encoder.encode(rows["text"].iloc[start : start + 200].fillna("").tolist())
                 ends.append(at + np.cumsum([len(p) // width for p in parts]))
                 at = int(ends[-1][-1])
                 sink.write(b"".join(parts))
