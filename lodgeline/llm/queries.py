@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeline.llm import decontaminate, licenses, mixing, pagetext, quality, simhash, tokenfiles, urls
+from lodgeline.llm import decontaminate, licenses, mixing, pagetext, quality, repeats, simhash, tokenfiles, urls
 from lodgeline.session import load_table
 
 #: Rules for urls: host and start of the path, and what is said of them.
@@ -21,6 +21,7 @@ SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 MAX_EPOCHS = 3
 TOKENIZER, END_ID = "byte_bpe_50k.json", 2
 SHINGLE_WORDS, MAX_BITS = 4, 4
+REPEAT_BYTES = 400
 
 
 def tokenizer_file() -> str:
@@ -60,6 +61,12 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontaminate.benchmark_leaks(load_table(spark, folder, "documents"), load_table(spark, folder, "benchmark"))
 
 
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stands in byte strings that occur more than once, and a digest of the rest."""
+    left = repeats.drop_repeats(load_table(spark, folder, "documents"), REPEAT_BYTES)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def token_offsets(spark: SparkSession, folder: str) -> DataFrame:
     """Write the token ids of all documents to binary shards, and read back where each document lies."""
     manifest = tokenfiles.write_tokens(load_table(spark, folder, "documents"), tokenizer_file(), END_ID)
