@@ -10,15 +10,21 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lodgeline.operators.cleaning import add_partition_keys, clean_listings, clean_listings_legacy
 from lodgeline.operators.features import build_model_table
-from lodgeline.operators.filters import filter_day
+from lodgeline.operators.filters import filter_day, is_all_days, parse_day
 from lodgeline.operators.quality import QualityGateError, enforce_gate, load_rules, quality_report, schema_diff
-from lodgeline.sources.tables import read_table, write_partitioned
+from lodgeline.sources.tables import read_table, write_partition, write_partitioned
 from lodgeline.spec import LISTINGS, ListingsSpec
 
 
+#: Partition column of the staged table that tells deliveries apart: a hash of the file name.
+DELIVERY_COLUMN = "delivery"
+
+
 def stage(raw: DataFrame, spec: ListingsSpec = LISTINGS) -> DataFrame:
     """Raw listings rows plus their UTC ``year``, ``month``, ``day`` keys."""
     return add_partition_keys(raw, spec)
@@ -29,6 +35,36 @@ def write_staged(raw: DataFrame, staged_path: str, spec: ListingsSpec = LISTINGS
     write_partitioned(stage(raw, spec), staged_path, spec.partition_columns)
 
 
+def stage_deliveries(rows: DataFrame, file_column: str, staged_path: str, run_date: str | dt.date | None = "all",
+                     spec: ListingsSpec = LISTINGS) -> None:
+    """Stage the rows of delivered files; each file replaces only what it staged before.
+
+    ``file_column`` names the file of each row.  With a ``run_date`` only that day is read and replaced.
+    Days that a file no longer holds are emptied of its rows.
+    """
+    keys = [*spec.partition_columns, DELIVERY_COLUMN]
+    delivery = F.concat(F.lit("file-"), F.hex(F.xxhash64(file_column)))
+    staged = filter_day(stage(rows.withColumn(DELIVERY_COLUMN, delivery), spec), run_date).drop(file_column)
+    write_partitioned(staged, staged_path, keys)
+    # The partitions of the same files that got no rows this time: a few folders, found by their names.
+    schema = T.StructType([f for f in staged.schema if f.name not in keys] + [staged.schema[k] for k in keys])
+    before = filter_day(read_table(rows.sparkSession, staged_path, schema), run_date).select(*keys).distinct()
+    files = rows.select(delivery.alias(DELIVERY_COLUMN)).distinct()
+    now = staged.select(*keys).distinct()
+    stale = before.join(files, DELIVERY_COLUMN, "left_semi").select(*keys).exceptAll(now).collect()
+    for row in stale:
+        write_partition(staged.limit(0), staged_path, {k: row[k] for k in keys})
+
+
+def _write_days(df: DataFrame, path: str, run_date: str | dt.date | None, spec: ListingsSpec) -> None:
+    """Replace the table's day ``run_date``, or the whole table; days without rows end up empty."""
+    if is_all_days(run_date):
+        write_partitioned(df, path, spec.partition_columns, replace_partitions_only=False)
+    else:
+        day = parse_day(run_date)
+        write_partition(df, path, dict(zip(spec.partition_columns, (day.year, day.month, day.day))))
+
+
 def gated_stage(raw: DataFrame, staged_path: str, schema_table: DataFrame, rules_table: DataFrame,
                 spec: ListingsSpec = LISTINGS) -> dict:
     """Check a whole listings table, then stage it; nothing is written when the check fails.
@@ -49,29 +85,34 @@ def gated_stage(raw: DataFrame, staged_path: str, schema_table: DataFrame, rules
 
 def clean_job(spark: SparkSession, staged_path: str, cleaned_path: str,
               run_date: str | dt.date | None = "all", spec: ListingsSpec = LISTINGS,
-              legacy: bool = False) -> DataFrame:
+              legacy: bool = False, schema: T.StructType | None = None) -> DataFrame:
     """Staged table -> cleaned table for one day or all days; returns the cleaned rows written.
 
     Reads only the partitions of ``run_date`` and replaces only those
-    partitions of the cleaned table.
+    partitions of the cleaned table; a day without rows is emptied.  With the
+    staged table's ``schema`` an empty table can be read too.
     """
-    staged = filter_day(read_table(spark, staged_path), run_date)
+    staged = filter_day(read_table(spark, staged_path, schema).drop(DELIVERY_COLUMN), run_date)
     cleaned = (clean_listings_legacy if legacy else clean_listings)(staged, spec)
-    write_partitioned(cleaned, cleaned_path, spec.partition_columns)
+    if legacy:
+        write_partitioned(cleaned, cleaned_path, spec.partition_columns)
+    else:
+        _write_days(cleaned, cleaned_path, run_date, spec)
     return filter_day(read_table(spark, cleaned_path, cleaned.schema), run_date)
 
 
 def features_job(spark: SparkSession, cleaned_path: str, model_path: str,
-                 run_date: str | dt.date | None = "all", spec: ListingsSpec = LISTINGS) -> DataFrame:
+                 run_date: str | dt.date | None = "all", spec: ListingsSpec = LISTINGS,
+                 schema: T.StructType | None = None) -> DataFrame:
     """Cleaned table -> model table for one day or all days; returns the model rows written."""
-    cleaned = filter_day(read_table(spark, cleaned_path), run_date)
+    cleaned = filter_day(read_table(spark, cleaned_path, schema), run_date)
     model = build_model_table(cleaned, spec)
-    write_partitioned(model, model_path, spec.partition_columns)
+    _write_days(model, model_path, run_date, spec)
     return filter_day(read_table(spark, model_path, model.schema), run_date)
 
 
 def reprocess_day(spark: SparkSession, staged_path: str, cleaned_path: str, model_path: str,
                   day: str | dt.date, spec: ListingsSpec = LISTINGS) -> DataFrame:
     """Re-run cleaning and feature derivation for one day; returns that day's model rows."""
-    clean_job(spark, staged_path, cleaned_path, day, spec)
-    return features_job(spark, cleaned_path, model_path, day, spec)
+    cleaned = clean_job(spark, staged_path, cleaned_path, day, spec)
+    return features_job(spark, cleaned_path, model_path, day, spec, cleaned.schema)

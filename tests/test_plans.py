@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from lodgeline.operators.filters import filter_date_range, filter_day
 from lodgeline.plans import audits, columns, model, quality, selections, tables
 from lodgeline.plans import jobs
 from lodgeline.session import load_table
 from lodgeline.sources.tables import read_table as read_path
+from lodgeline.sources.tables import write_partition, write_partitioned
+from lodgeline.spec import LISTINGS
 
 
 def plan(df) -> str:
@@ -67,3 +72,17 @@ def test_stream_refresh_reads_only_touched_days(spark, sf001, scratch):
                         for d in days])
     p = plan(staged.where(cond))
     assert "PartitionFilters: [" in p and "year" in p.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_day_that_loses_its_last_trainable_row_is_emptied(spark, sf001, scratch):
+    staged = jobs.stage(load_table(spark, sf001, "listings").where("price IS NOT NULL").limit(200))
+    write_partitioned(staged, f"{scratch}/staged", LISTINGS.partition_columns)
+    paths = [f"{scratch}/{name}" for name in ("staged", "cleaned", "model")]
+    jobs.clean_job(spark, *paths[:2])
+    rows = jobs.features_job(spark, *paths[1:]).groupBy("year", "month", "day").count().orderBy("year", "month", "day").collect()
+    day, others = dt.date(*rows[0][:3]), sum(r["count"] for r in rows[1:])
+    gone = staged.where(f"year = {day.year} AND month = {day.month} AND day = {day.day}").withColumn("price", F.lit(None).cast("string"))
+    write_partition(gone, paths[0], {"year": day.year, "month": day.month, "day": day.day})
+    assert jobs.reprocess_day(spark, *paths, day).count() == 0
+    assert spark.read.parquet(paths[2]).count() == others
+    assert jobs.reprocess_day(spark, *paths, "1999-01-01").count() == 0  # a day that no table has
