@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeline.llm import decontaminate, licenses, mixing, pagetext, quality, repeats, simhash, tokenfiles, urls
+from lodgeline.llm import decontaminate, licenses, mixing, pagetext, passages, quality, repeats, simhash, tokenfiles, urls
 from lodgeline.session import load_table
 
 #: Rules for urls: host and start of the path, and what is said of them.
@@ -40,6 +40,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of documents that other documents have too, and the group that each belongs to."""
+    return passages.repeated_passages(load_table(spark, folder, "documents"))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Text counts of every document, and whether the quality rules keep it."""
     judged = quality.judge(load_table(spark, folder, "documents"), carry=["doc_id"])
