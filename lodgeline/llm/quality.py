@@ -72,7 +72,7 @@ def thresholds(stats: DataFrame, group: list[str], least_group: int = LEAST_GROU
     limits = lambda df, level: df.select(*group[:level], F.when(F.col("n") >= least_group, F.struct(*(_limit(r).alias(r) for r in RATES))).alias(f"_{level}") if level else F.struct(*(_limit(r).alias(r) for r in RATES)).alias("_0"))
     found = limits(merged, len(group))
     for level in range(len(group) - 1, -1, -1):
-        broader = merged.groupBy(*group[:level]).agg(F.sum("n").alias("n"), *(F.kll_merge_agg_double(r).alias(r) for r in RATES))
+        broader = merged.groupBy(*group[:level]).agg(F.sum("n").alias("n"), *(F.kll_merge_agg_double(r).alias(r) for r in RATES)).where("n > 0")
         on = F.lit(True)
         broader = limits(broader, level).withColumnsRenamed({c: f"_{level}{c}" for c in group[:level]})
         for c in group[:level]:
