@@ -10,7 +10,7 @@ the rest, at the edges of repeated passages, are the contexts' bytes brought tog
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -88,7 +88,7 @@ def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return starts[new], ends[np.append(new[1:], True)] if len(starts) else ends
 
 
-def _each_text(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+def _each_text(batches: Iterable[pd.DataFrame]) -> Iterator[tuple]:
     for rows in batches:
         for row in rows.itertuples(index=False):
             yield row, (row.text or "").encode()
@@ -98,21 +98,23 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """``text_key, starts, ends``: byte spans of ``texts(text_key, text)`` that windows found elsewhere cover."""
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        out, size = [], 0
-        for row, data in _each_text(batches):
-            anchor, context, start, end = anchors(data, length)
-            if len(anchor):
-                # a row for each different context of the text, with all its places
-                order = np.lexsort((start, context, anchor))
-                anchor, context, start, end = (x[order] for x in (anchor, context, start, end))
-                new = np.flatnonzero(np.append(True, (np.diff(anchor) != 0) | (np.diff(context) != 0)))
-                out.append(pd.DataFrame({"text_key": row.text_key, "anchor": anchor[new], "context": context[new], "n": np.diff(np.append(new, len(anchor))), "starts": np.split(start, new[1:]), "ends": np.split(end, new[1:])}))
-                size += len(new)
-            if size > 50_000:
-                yield pd.concat(out)
-                out, size = [], 0
-        if out:
-            yield pd.concat(out)
+        names = ["text_key", "anchor", "context", "n", "starts", "ends"]
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                out: list[list] = [[np.empty(0, np.int64)] for _ in names[:4]] + [[], []]
+                for row, data in _each_text([batch.iloc[at : at + 1000]]):
+                    anchor, context, start, end = anchors(data, length)
+                    if len(anchor):
+                        # a row for each different context of the text, with all its places
+                        order = np.lexsort((start, context, anchor))
+                        anchor, context, start, end = (x[order] for x in (anchor, context, start, end))
+                        new = np.flatnonzero(np.append(True, (np.diff(anchor) != 0) | (np.diff(context) != 0)))
+                        several = np.diff(np.append(new, len(anchor)))
+                        for column, values in zip(out, (np.full(len(new), row.text_key), anchor[new], context[new], several)):
+                            column.append(values)
+                        for column, values in zip(out[4:], (start, end)):
+                            column += np.split(values, new[1:]) if len(new) < len(values) else values[:, None]
+                yield pd.DataFrame(dict(zip(names, [*map(np.concatenate, out[:4]), *out[4:]])))
 
     places = stored(texts.mapInPandas(find, "text_key bigint, anchor bigint, context bigint, n bigint, starts array<bigint>, ends array<bigint>"), "anchors")
     shared = places.groupBy("anchor").agg(F.sum("n").alias("all"), (F.min("context") == F.max("context")).alias("same")).where("all > 1")
@@ -121,8 +123,10 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     wanted = open_places.groupBy("text_key").agg(F.collect_set(F.struct("anchor", "context", "n", F.get("starts", F.lit(0)).alias("start"), F.get("ends", F.lit(0)).alias("end"))).alias("places"))
 
     def contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for row, data in _each_text(batches):
-            yield pd.DataFrame([(p["anchor"], p["context"], p["n"], data[p["start"] : p["end"]]) for p in row.places], columns=["anchor", "context", "n", "bytes"])
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                out = [(p["anchor"], p["context"], p["n"], data[p["start"] : p["end"]]) for row, data in _each_text([batch.iloc[at : at + 1000]]) for p in row.places]
+                yield pd.DataFrame(out, columns=["anchor", "context", "n", "bytes"])
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # equal windows have equal anchors and so lie in one partition
