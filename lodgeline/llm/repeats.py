@@ -113,8 +113,9 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
                         for column, values in zip(out, (np.full(len(new), row.text_key), anchor[new], context[new], several)):
                             column.append(values)
                         for column, values in zip(out[4:], (start, end)):
-                            column += np.split(values, new[1:]) if len(new) < len(values) else values[:, None]
-                yield pd.DataFrame(dict(zip(names, [*map(np.concatenate, out[:4]), *out[4:]])))
+                            column.extend(np.split(values, new[1:]) if len(new) < len(values) else values[:, None])
+                if out[4]:
+                    yield pd.DataFrame(dict(zip(names, [*map(np.concatenate, out[:4]), *out[4:]])))
 
     places = stored(texts.mapInPandas(find, "text_key bigint, anchor bigint, context bigint, n bigint, starts array<bigint>, ends array<bigint>"), "anchors")
     shared = places.groupBy("anchor").agg(F.sum("n").alias("all"), (F.min("context") == F.max("context")).alias("same")).where("all > 1")
