@@ -4,24 +4,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lodgeline import functions as lf
 from lodgeline.operators.cleaning import cleaned_columns, legacy_cleaned_columns
 from lodgeline.spec import LISTINGS, ListingsSpec
 
 
-def _distinct_row_counts(df: DataFrame) -> DataFrame:
-    """Distinct whole rows with their multiplicity (``_copies``).
+def _distinct_row_counts(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Distinct whole rows with their multiplicity (``_copies``), as ``keys`` and a digest of the row.
 
-    A partial aggregate runs before the shuffle, so many copies of one row
-    collapse map-side.
+    Only keys and digests are shuffled, and copies of one row collapse before.
     """
-    return df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+    values = []
+    for f in df.schema.fields:
+        value = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, T.TimestampType):
+            value = F.unix_micros(value)  # JSON text keeps milliseconds only
+        elif isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            value = value + F.lit(0.0)  # -0.0 equals 0.0
+        values.append(value.alias(f.name))
+    digest = F.sha2(F.to_json(F.struct(*values), {"ignoreNullFields": "false"}), 256)
+    return df.groupBy(*keys, digest.alias("_row")).agg(F.count(F.lit(1)).alias("_copies"))
 
 
 def duplicate_stats(df: DataFrame, by: str = "scrape_id") -> DataFrame:
     """Per ``by`` value: all rows, distinct rows and exact repeats."""
-    distinct = _distinct_row_counts(df)
+    distinct = _distinct_row_counts(df, (by,))
     return (distinct.groupBy(by)
             .agg(F.sum("_copies").cast("bigint").alias("n_rows"),
                  F.count(F.lit(1)).cast("bigint").alias("n_distinct"))
@@ -30,7 +39,7 @@ def duplicate_stats(df: DataFrame, by: str = "scrape_id") -> DataFrame:
 
 def conflicting_rows(df: DataFrame, keys: tuple[str, ...] = ("id", "last_scraped")) -> DataFrame:
     """Keys with at least two different rows (exact repeats alone do not count)."""
-    distinct = _distinct_row_counts(df.where(F.col(keys[-1]).isNotNull()))
+    distinct = _distinct_row_counts(df.where(F.col(keys[-1]).isNotNull()), keys)
     return (distinct.groupBy(*keys)
             .agg(F.sum("_copies").cast("bigint").alias("n_rows"),
                  F.count(F.lit(1)).cast("bigint").alias("n_distinct"))
