@@ -12,6 +12,7 @@ from lodgeline.operators import model as m
 from lodgeline.operators.cleaning import add_partition_keys, clean_listings
 from lodgeline.operators.features import build_model_table
 from lodgeline.operators.ranking import dense_position, frequency_labels
+from lodgeline.plans import model as plans
 from lodgeline.session import load_table
 from lodgeline.spec import LISTINGS
 
@@ -113,6 +114,31 @@ def test_categorical_slots_match_vector_indexer(spark, model_rows):
     assert got == used
 
 
+def test_recoded_entries_match_vector_indexer(spark, model_rows):
+    from pyspark.ml.feature import VectorIndexer
+
+    hashed = m.feature_hasher(LISTINGS.feature_columns, 1 << 8).transform(model_rows)
+    indexed = VectorIndexer(inputCol="features", outputCol="indexed", maxCategories=4).fit(hashed).transform(hashed)
+    codes = m.categorical_slots(hashed.select("features"), "features", 4)
+    got = m.recode_vectors(hashed.select("id", "features"), codes).collect()
+    want = [(r.id, [(int(i), v) for i, v in zip(r.indexed.indices, r.indexed.values) if v]) for r in indexed.collect()]
+    assert want and sorted((r.id, [tuple(e) for e in r.features]) for r in got) == sorted(want)
+
+
+def test_scores_come_from_the_saved_model(spark, sf001):
+    metrics = plans.train_price_model(spark, sf001).first()
+    scored = plans.score_listings(spark, sf001)
+    sides = scored.withColumn("label", F.col("price").cast("double")).withColumn("side", m.split_side("id"))
+    again = m.r2_metrics(sides, F.col("side")).first()
+    assert (again.n_train, again.n_test) == (metrics.n_train, metrics.n_test)
+    assert again.r2 == pytest.approx(metrics.r2, abs=1e-9)
+    first = sides.where("side = 'test'").orderBy("id", "year", "month", "day", "price").limit(5).collect()
+    preview = plans.prediction_preview(spark, sf001, n=5).collect()
+    assert [(r.id, r.price) for r in preview] == [(r.id, r.price) for r in first]
+    assert [r.prediction for r in preview] == pytest.approx([r.prediction for r in first])
+    assert plans.model_root(spark, sf001, 30) != plans.model_root(spark, sf001)
+
+
 def test_r2_matches_regression_evaluator(spark):
     from pyspark.ml.evaluation import RegressionEvaluator
 
