@@ -7,6 +7,7 @@ plan stays a single whole-stage-codegen span over the scan.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lodgeline import functions as lf
 from lodgeline.spec import LISTINGS, ListingsSpec
@@ -82,6 +83,18 @@ def clean_listings(staged: DataFrame, spec: ListingsSpec = LISTINGS) -> DataFram
     return dedup_rows(staged.withColumns(cleaned_columns(staged, spec)))
 
 
+def clean_days(staged: DataFrame, spec: ListingsSpec = LISTINGS, parts_per_day: int = 8) -> DataFrame:
+    """``clean_listings`` for a table written by day: rows are shuffled once, for both the duplicates and the write.
+
+    Equal rows have the same day and the same hash, so they meet in one of the day's ``parts_per_day`` parts.  Raise
+    that number where a day is too large for so many tasks.
+    """
+    cleaned = staged.withColumns(cleaned_columns(staged, spec))
+    part = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in cleaned.columns]), F.lit(parts_per_day))
+    dealt = cleaned.withColumn("_part", part).repartition(*spec.partition_columns, "_part")
+    return dedup_rows(dealt).drop("_part")
+
+
 def clean_listings_legacy(staged: DataFrame, spec: ListingsSpec = LISTINGS) -> DataFrame:
     """The pre-migration cleaning, defects included (see ``legacy_cleaned_columns``)."""
     return dedup_rows(staged.withColumns(legacy_cleaned_columns(staged, spec)))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lodgeline.operators.cleaning import add_partition_keys, clean_listings, clean_listings_legacy
+from lodgeline.operators.cleaning import add_partition_keys, clean_days, clean_listings_legacy
 from lodgeline.operators.features import build_model_table
 from lodgeline.operators.filters import filter_day, is_all_days, parse_day
 from lodgeline.operators.quality import QualityGateError, enforce_gate, load_rules, quality_report, schema_diff
@@ -56,10 +56,11 @@ def stage_deliveries(rows: DataFrame, file_column: str, staged_path: str, run_da
         write_partition(staged.limit(0), staged_path, {k: row[k] for k in keys})
 
 
-def _write_days(df: DataFrame, path: str, run_date: str | dt.date | None, spec: ListingsSpec) -> None:
+def _write_days(df: DataFrame, path: str, run_date: str | dt.date | None, spec: ListingsSpec,
+                rebalance: bool = True) -> None:
     """Replace the table's day ``run_date``, or the whole table; days without rows end up empty."""
     if is_all_days(run_date):
-        write_partitioned(df, path, spec.partition_columns, replace_partitions_only=False)
+        write_partitioned(df, path, spec.partition_columns, replace_partitions_only=False, rebalance=rebalance)
     else:
         day = parse_day(run_date)
         write_partition(df, path, dict(zip(spec.partition_columns, (day.year, day.month, day.day))))
@@ -93,11 +94,11 @@ def clean_job(spark: SparkSession, staged_path: str, cleaned_path: str,
     staged table's ``schema`` an empty table can be read too.
     """
     staged = filter_day(read_table(spark, staged_path, schema).drop(DELIVERY_COLUMN), run_date)
-    cleaned = (clean_listings_legacy if legacy else clean_listings)(staged, spec)
+    cleaned = (clean_listings_legacy if legacy else clean_days)(staged, spec)
     if legacy:
         write_partitioned(cleaned, cleaned_path, spec.partition_columns)
     else:
-        _write_days(cleaned, cleaned_path, run_date, spec)
+        _write_days(cleaned, cleaned_path, run_date, spec, rebalance=False)
     return filter_day(read_table(spark, cleaned_path, cleaned.schema), run_date)
 
 

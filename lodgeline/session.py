@@ -16,15 +16,18 @@ def shared_dir(spark: SparkSession) -> str:
 
     The folder is the context's checkpoint directory, else the
     ``spark.checkpoint.dir`` setting (then also registered as the checkpoint
-    directory).  Only when neither is set -- a local session, as in tests -- a
+    directory).  Only when neither is set in a local session, as in tests, a
     fresh folder is created and registered, so later ``checkpoint()`` calls
-    land in the same place.
+    land in the same place.  On a cluster that is an error: its machines
+    would not see each other's files.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = spark.conf.get(CHECKPOINT_KEY, None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all machines of the cluster share")
     if not configured:
         configured = tempfile.mkdtemp(prefix="run-")
         spark.conf.set(CHECKPOINT_KEY, configured)

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from lodgeline.operators.cleaning import clean_days, clean_listings
 from lodgeline.operators.filters import filter_date_range, filter_day
 from lodgeline.plans import audits, columns, model, quality, selections, tables
 from lodgeline.plans import jobs
@@ -33,6 +34,15 @@ def test_day_filters_prune_partitions(spark, sf001, scratch):
     assert "PartitionFilters" in ranged and "make_date" in ranged
 
 
+def test_cleaning_by_day_shuffles_once(spark, sf001):
+    staged = jobs.stage(load_table(spark, sf001, "listings"))
+    staged = staged.unionByName(staged.limit(50))
+    cleaned = clean_days(staged)
+    assert plan(clean_days(jobs.stage(load_table(spark, sf001, "listings")))).count("Exchange") == 1
+    want = clean_listings(staged)
+    assert cleaned.exceptAll(want).isEmpty() and want.exceptAll(cleaned).isEmpty()
+
+
 def test_rule_suite_scans_once(spark, sf001):
     p = plan(quality.quality_report(spark, sf001))
     assert p.count("FileScan parquet") == 1
