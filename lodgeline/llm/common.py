@@ -6,6 +6,7 @@ import sys
 from types import ModuleType
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lodgeline.session import workspace
 
@@ -29,6 +30,19 @@ def free_name(df: DataFrame, base: str) -> str:
     return base
 
 
+def dealt_pairs(keyed: DataFrame, tile: int) -> DataFrame:
+    """Rows ``key, item`` such that any two items that share a key in ``keyed(key, item)`` share a key of the result too.
+
+    Keys of a single item are left out.  The items of a key with more than ``tile`` of them are cut into tiles, and every pair of
+    tiles gets a key of its own, so that many tasks share the work.
+    """
+    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    tiles = F.ceil(F.col("n") / tile).cast("int")
+    others = F.transform(F.sequence(F.lit(0), F.col("tiles") - 1), lambda j: F.struct(F.least("own", j).alias("x"), F.greatest("own", j).alias("y")))
+    return (keyed.join(shared, "key").withColumn("tiles", tiles).withColumn("own", F.pmod(F.xxhash64("item"), "tiles").cast("int"))
+            .select("key", "item", F.explode(others).alias("pair")).select(F.xxhash64("key", "pair.x", "pair.y").alias("key"), "item"))
+
+
 def worker_state() -> dict:
     """A dictionary that lives as long as the Python process; a worker of Spark runs many tasks one after another."""
     name = "lodgeline_worker_state"

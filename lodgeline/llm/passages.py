@@ -1,9 +1,9 @@
 """Passages that repeat across documents, found by MinHash of their paragraphs.
 
 A paragraph is a sentence or line of at least ``LEAST_WORDS`` words, wherever it stands, so that a passage pasted into the middle of
-other text still shares most of its paragraphs with other copies.  Each paragraph is banded by the smallest hash of its five-word
-shingles.  One band of one row finds a pair of similarity 0.8 four times out of five, and a passage of more than 50 words
-has several paragraphs.  Paragraphs with the same key are compared by exact Jaccard similarity, linked ones form components, and
+other text still shares most of its paragraphs with other copies.  Equal paragraphs are merged first.  The different ones are
+banded by the smallest hashes of their five-word shingles: ``BANDS`` bands of ``ROWS`` hashes find 95 % of the pairs of similarity 0.8
+and 99 % of those of 0.9.  Paragraphs that share a band are compared by exact Jaccard similarity, linked ones form components, and
 runs of repeated paragraphs that are long enough are reported for removal.
 """
 
@@ -11,22 +11,28 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgeline.llm.common import stored
+from lodgeline.llm.common import dealt_pairs, stored
 from lodgeline.llm.components import connected_components
 
 LEAST_WORDS, SHINGLE, SIMILARITY = 6, 5, 0.8
+BANDS, ROWS = 3, 2
+#: Different paragraphs of one band key that a single task compares.
+TILE = 5_000
 #: Words that a run of repeated paragraphs must have, and words between two paragraphs of a run.
 LEAST_RUN, GAP = 34, 12
 #: Words after which a sentence is also cut, behind words that their hash chooses, so that copies are cut alike.
 LONG = 24
 _ENDS = (b".", b"!", b"?")
 _MIX = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F, 0x165667B1], np.uint64)
+#: Odd numbers; multiplying by each gives another order of the shingles.
+_FACTORS = np.random.default_rng(5).integers(0, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def paragraphs(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -38,11 +44,12 @@ def paragraphs(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return (np.empty(0, np.int64),) * 3
     hashes = np.fromiter(map(zlib.crc32, words), np.uint64, n)
     ends = np.fromiter((w.endswith(_ENDS) for w in words), bool, n)
-    ends[1:] &= ~ends[:-1]  # where every word ends so, it marks no sentences
+    marks = np.append([0, 0, 0], ends)
+    ends &= marks[:-3] + marks[1:-2] + marks[2:-1] == 0  # where nearly every word ends so, it marks no sentences
     lasts = np.cumsum([len(line) for line in lines]) - 1
     ends[lasts[lasts >= 0]] = True
     since = np.arange(n) - np.maximum.accumulate(np.where(ends, np.arange(n), 0))
-    ends |= (since >= LONG) & (hashes % np.uint64(8) == 0)
+    ends |= (since >= LONG) & (hashes % np.uint64(16) == 0)
     stops = np.flatnonzero(ends) + 1
     starts = np.append(0, stops[:-1])
     shingles = sum((hashes[i : n - SHINGLE + 1 + i] + np.uint64(i + 1)) * _MIX[i] for i in range(SHINGLE))
@@ -52,9 +59,34 @@ def paragraphs(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts[long], (stops - starts)[long], shingles
 
 
-def _similar(a: bytes, b: bytes) -> bool:
-    x, y = set(np.frombuffer(a, "<u4").tolist()), set(np.frombuffer(b, "<u4").tolist())
-    return len(x & y) >= SIMILARITY * len(x | y)
+def signatures(starts: np.ndarray, sizes: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each paragraph's shingles, and its band keys as one row."""
+    edges = np.column_stack([starts, starts + sizes - SHINGLE + 1]).ravel()
+    padded = np.append(shingles, np.uint64(0))  # the last paragraph may end with the text
+    content = np.add.reduceat(padded * padded, edges)[::2]
+    least = [np.minimum.reduceat((padded ^ (padded >> np.uint64(31))) * factor, edges)[::2] for factor in _FACTORS]
+    keys = [sum(least[band * ROWS + row] * _MIX[row] for row in range(ROWS)) + np.uint64(band) for band in range(BANDS)]
+    return content.view(np.int64), np.column_stack(keys).view(np.int64)
+
+
+def _links(rows: Iterator[tuple[int, int, bytes]]) -> Iterator[tuple[int, int]]:
+    """Links between similar paragraphs of one key; ``rows`` are sorted by key.
+
+    Each is compared with those that were like none before them, so a large group of copies costs one comparison a member.
+    """
+    last, leaders = None, []
+    for key, content, shingles in rows:
+        if key != last:
+            last, leaders = key, []
+        own, alike = set(np.frombuffer(shingles, "<u4").tolist()), False
+        for other, known in leaders:
+            if SIMILARITY * len(own) <= len(known) and SIMILARITY * len(known) <= len(own):
+                both = len(own & known)
+                if both >= SIMILARITY * (len(own) + len(known) - both):
+                    alike = True
+                    yield content, other
+        if not alike:
+            leaders.append((content, own))
 
 
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_run: int = LEAST_RUN) -> DataFrame:
@@ -65,37 +97,30 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     """
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            for at in range(0, len(rows), 1000):
+            for at in range(0, len(rows), 500):
                 out = []
-                for name, body in zip(rows["doc_id"].iloc[at : at + 1000], rows["text"].iloc[at : at + 1000]):
+                for name, body in zip(rows["doc_id"].iloc[at : at + 500], rows["text"].iloc[at : at + 500]):
                     starts, sizes, shingles = paragraphs(body)
-                    for start, size in zip(starts.tolist(), sizes.tolist()):
-                        own = np.unique(shingles[start : start + size - SHINGLE + 1])
-                        low = own.astype("<u4").tobytes()
-                        out.append((name, start, size, int(own[0]) - 2**63, zlib.crc32(low) << 31 ^ zlib.adler32(low), low))
-                yield pd.DataFrame(out, columns=["doc_id", "first_word", "n_words", "band", "content", "shingles"])
+                    if len(starts):
+                        content, keys = signatures(starts, sizes, shingles)
+                        low = shingles.astype("<u4").tobytes()
+                        parts = [low[4 * a : 4 * b] for a, b in zip(starts.tolist(), (starts + sizes - SHINGLE + 1).tolist())]
+                        out.append(pd.DataFrame({"doc_id": name, "first_word": starts, "n_words": sizes, "content": content, "bands": list(keys), "shingles": parts}))
+                if out:
+                    yield pd.concat(out)
 
     rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text")).where("doc_id IS NOT NULL")
-    found = stored(rows.mapInPandas(find, "doc_id bigint, first_word bigint, n_words bigint, band bigint, content bigint, shingles binary"), "paragraphs")
-    # equal paragraphs need no comparison: each different one is judged once, with the first and last document that has it
-    kinds = found.groupBy("band", "content").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.first("shingles").alias("shingles"))
-    kinds = stored(kinds, "kinds")
-    several = kinds.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    found = stored(rows.mapInPandas(find, "doc_id bigint, first_word bigint, n_words bigint, content bigint, bands array<bigint>, shingles binary"), "paragraphs")
+    kinds = stored(found.groupBy("content").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.first("bands").alias("bands")), "kinds")
+    pairs = stored(dealt_pairs(kinds.select(F.explode("bands").alias("key"), F.col("content").alias("item")), TILE), "candidates")
+    wanted = found.join(pairs.select(F.col("item").alias("content")).distinct(), "content", "left_semi").groupBy("content").agg(F.first("shingles").alias("shingles"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        band, leaders = None, []
-        for batch in batches:
-            links = []
-            for key, content, shingles in zip(batch["band"], batch["content"], batch["shingles"]):
-                if key != band:
-                    band, leaders = key, []
-                alike = [other for other, known in leaders if _similar(shingles, known)]
-                links += [(content, other) for other in alike]
-                if not alike:
-                    leaders.append((content, shingles))
-            yield pd.DataFrame(links, columns=["a", "b"])
-
-    alike = kinds.join(several, "band").select("band", "content", "shingles").repartition("band").sortWithinPartitions("band", "content")
+        links = _links(row for batch in batches for row in zip(batch["key"], batch["item"], batch["shingles"]))
+        while some := list(islice(links, 10_000)):
+            yield pd.DataFrame(some, columns=["a", "b"])
+
+    alike = pairs.join(wanted, F.col("item") == F.col("content")).select("key", "item", "shingles").repartition("key").sortWithinPartitions("key", "item")
     groups = connected_components(alike.mapInPandas(compare, "a bigint, b bigint"))
     named = kinds.join(groups, F.col("content") == F.col("node"), "left").select("content", "low", "high", F.coalesce("component", "content").alias("component_id"))
     shared = named.groupBy("component_id").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high").select("component_id")

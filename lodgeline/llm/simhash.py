@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgeline.llm.common import free_name, stored
+from lodgeline.llm.common import dealt_pairs, free_name, stored
 from lodgeline.llm.components import connected_components
 
 BITS = 64
@@ -116,13 +116,8 @@ def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
     value = prints.columns[0]
     masks = _blocks(prints.count(), max_bits)
     pairs = F.explode(F.array(*(F.struct(F.lit(i).alias("cut"), F.col(value).bitwiseAND(F.lit(mask)).alias("bits")) for i, mask in enumerate(masks))))
-    keyed = prints.select(F.col(value).alias("print"), pairs.alias("key")).select("print", F.xxhash64("key.cut", "key.bits").alias("key"))
-    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    tiles = F.ceil(F.col("n") / TILE).cast("int")
-    own = F.pmod(F.xxhash64("print"), tiles).cast("int")
-    dealt = (keyed.join(shared, "key").withColumns({"tiles": tiles, "own": own})
-             .select("key", "print", F.explode(F.transform(F.sequence(F.lit(0), F.col("tiles") - 1), lambda j: F.struct(F.least("own", j).alias("x"), F.greatest("own", j).alias("y")))).alias("tile"))
-             .select(F.xxhash64("key", "tile.x", "tile.y").alias("key"), "print"))
+    keyed = prints.select(F.col(value).alias("item"), pairs.alias("key")).select("item", F.xxhash64("key.cut", "key.bits").alias("key"))
+    dealt = dealt_pairs(keyed, TILE).select("key", F.col("item").alias("print"))
 
     def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = list(batches)
