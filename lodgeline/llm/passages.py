@@ -95,6 +95,8 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     ``component_id`` names the group of alike paragraphs that the run starts with.  Words stand between ASCII white space, from 0.
     Null and empty texts give no rows.  Rows equal in id count as one document, rows without id are left out.
     """
+    bands = [f"band{i}" for i in range(BANDS)]
+
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             for at in range(0, len(rows), 500):
@@ -105,14 +107,15 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                         content, keys = signatures(starts, sizes, shingles)
                         low = shingles.astype("<u4").tobytes()
                         parts = [low[4 * a : 4 * b] for a, b in zip(starts.tolist(), (starts + sizes - SHINGLE + 1).tolist())]
-                        out.append(pd.DataFrame({"doc_id": name, "first_word": starts, "n_words": sizes, "content": content, "bands": list(keys), "shingles": parts}))
+                        out.append(pd.DataFrame({"doc_id": name, "first_word": starts, "n_words": sizes, "content": content} | dict(zip(bands, keys.T)) | {"shingles": parts}))
                 if out:
                     yield pd.concat(out)
 
     rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text")).where("doc_id IS NOT NULL")
-    found = stored(rows.mapInPandas(find, "doc_id bigint, first_word bigint, n_words bigint, content bigint, bands array<bigint>, shingles binary"), "paragraphs")
-    kinds = stored(found.groupBy("content").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.first("bands").alias("bands")), "kinds")
-    pairs = stored(dealt_pairs(kinds.select(F.explode("bands").alias("key"), F.col("content").alias("item")), TILE), "candidates")
+    numbers = ["doc_id", "first_word", "n_words", "content", *bands]
+    found = stored(rows.mapInPandas(find, ", ".join(f"{name} bigint" for name in numbers) + ", shingles binary"), "paragraphs")
+    different = found.groupBy("content").agg(*(F.max(band).alias(band) for band in bands))
+    pairs = stored(dealt_pairs(different.select(F.explode(F.array(*bands)).alias("key"), F.col("content").alias("item")), TILE), "candidates")
     wanted = found.join(pairs.select(F.col("item").alias("content")).distinct(), "content", "left_semi").groupBy("content").agg(F.first("shingles").alias("shingles"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -122,7 +125,8 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     alike = pairs.join(wanted, F.col("item") == F.col("content")).select("key", "item", "shingles").repartition("key").sortWithinPartitions("key", "item")
     groups = connected_components(alike.mapInPandas(compare, "a bigint, b bigint"))
-    named = kinds.join(groups, F.col("content") == F.col("node"), "left").select("content", "low", "high", F.coalesce("component", "content").alias("component_id"))
+    spread = found.groupBy("content").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    named = spread.join(groups, F.col("content") == F.col("node"), "left").where("low < high OR node IS NOT NULL").select("content", "low", "high", F.coalesce("component", "content").alias("component_id"))
     shared = named.groupBy("component_id").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high").select("component_id")
     repeated = stored(named.join(shared, "component_id").select("content", "component_id").distinct(), "repeated")
     along = Window.partitionBy("doc_id").orderBy("first_word")
