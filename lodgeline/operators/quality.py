@@ -220,3 +220,35 @@ def reconcile_counts(actual: DataFrame, manifest: DataFrame, key: str = "scrape_
               .when(F.col("expected_rows") == actual_rows, "match")
               .otherwise("mismatch"))
     return j.select(key, "expected_rows", actual_rows.alias("actual_rows"), status.alias("status"))
+
+
+def draft_rules(df: DataFrame, max_values: int = 50) -> DataFrame:
+    """``field, rule, field_type, extra``: rules that every row of ``df`` keeps; none for a table without rows.
+
+    A column without NULL is complete, a numeric one without negative values non-negative, and a text column with at most
+    ``max_values`` different values, none of them empty or with a comma, is contained in these.
+
+    One pass judges all columns.  It sorts text values into a bounded number of hash buckets: more filled buckets than
+    ``max_values`` prove more values.  Only the columns left are then listed value by value.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    texts = [c for c, t in types.items() if isinstance(t, T.StringType)]
+    numbers = [c for c, t in types.items() if isinstance(t, T.NumericType)]
+    found = {c: F.col(f"`{c}`") for c in types}
+    aggs = [F.count(F.lit(1)).alias("n")] + [F.count(v).alias(f"present {c}") for c, v in found.items()]
+    aggs += [F.count_if(found[c] < 0).alias(f"negative {c}") for c in numbers]
+    aggs += [F.count_if((found[c] == "") | found[c].contains(",")).alias(f"unlisted {c}") for c in texts]
+    aggs += [F.size(F.collect_set(F.pmod(F.xxhash64(found[c]), F.lit(16 * max_values)) + F.when(found[c].isNotNull(), 0))).alias(f"buckets {c}")
+             for c in texts]
+    seen = df.agg(*aggs).first().asDict()
+    rules = [(c, "Complete", spark_type_name(types[c]), "") for c in types if seen["n"] and seen[f"present {c}"] == seen["n"]]
+    rules += [(c, "NonNegative", spark_type_name(types[c]), "") for c in numbers if seen[f"present {c}"] and not seen[f"negative {c}"]]
+    drafted = df.sparkSession.createDataFrame(rules, "field string, rule string, field_type string, extra string")
+    few = [c for c in texts if seen[f"present {c}"] and not seen[f"unlisted {c}"] and seen[f"buckets {c}"] <= max_values]
+    if not few:
+        return drafted
+    values = df.select(F.explode(F.array(*(F.struct(F.lit(c).alias("field"), found[c].alias("value")) for c in few))).alias("e"))
+    listed = (values.select("e.*").where("value IS NOT NULL").distinct().groupBy("field").agg(F.array_sort(F.collect_list("value")).alias("values"))
+              .where(F.size("values") <= max_values))
+    return drafted.unionByName(listed.select("field", F.lit("ContainedIn").alias("rule"), F.lit("StringType").alias("field_type"),
+                                             F.array_join("values", ",").alias("extra")))

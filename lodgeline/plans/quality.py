@@ -31,6 +31,11 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     return q.quality_report(df, _rules_for(spark, root, df))
 
 
+def draft_quality_rules(spark: SparkSession, root: str, max_values: int = 50) -> DataFrame:
+    """A first rule set for listings, drafted from the values of the table itself."""
+    return q.draft_rules(load_table(spark, root, "listings"), max_values)
+
+
 def _rules_of_kind(spark: SparkSession, root: str, kind: str) -> DataFrame:
     df = load_table(spark, root, "listings")
     rules = [r for r in _rules_for(spark, root, df) if r.rule == kind]
