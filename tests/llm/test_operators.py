@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 
 from lodgeline.llm import decontaminate, licenses, mixing, pagetext, passages, quality, repeats, simhash, tokenfiles, urls
+from lodgeline.llm.common import dealt_pairs
 from lodgeline.llm.components import connected_components
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, quality int, mix_cut int"
@@ -199,3 +200,21 @@ def test_pasted_passage_is_found(spark, none):
     got = passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
     assert {r.doc_id for r in got} == {0, 1, 2} and len({r.component_id for r in got}) == 1
     assert passages.repeated_passages(none).count() == 0
+
+
+def test_paragraphs_of_one_key_are_linked_if_similar():
+    def shingles(*numbers):
+        return np.array(numbers, "<u4").tobytes()
+
+    base = range(1, 11)
+    rows = [(1, 10, shingles(*base)), (1, 11, shingles(*base, 11, 12)), (1, 12, shingles(*base, 11, 12, 13)), (2, 13, shingles(*base))]
+    assert list(passages._links(iter(rows))) == [(11, 10)]
+
+
+def test_every_pair_of_a_large_key_is_dealt_to_a_task(spark):
+    keyed = spark.createDataFrame([(1, i) for i in range(23)] + [(2, 5), (3, 1), (3, 2)], "key bigint, item bigint")
+    together = {}
+    for row in dealt_pairs(keyed, 5).collect():
+        together.setdefault(row.key, set()).add(row.item)
+    assert all(any({a, b} <= items for items in together.values()) for a in range(23) for b in range(a))
+    assert max(map(len, together.values())) < 23
