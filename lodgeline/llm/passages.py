@@ -70,23 +70,37 @@ def signatures(starts: np.ndarray, sizes: np.ndarray, shingles: np.ndarray) -> t
 
 
 def _links(rows: Iterator[tuple[int, int, bytes]]) -> Iterator[tuple[int, int]]:
-    """Links between similar paragraphs of one key; ``rows`` are sorted by key.
+    """Links that join the similar paragraphs of each key into groups; ``rows`` are sorted by key.
 
-    Each is compared with those that were like none before them, so a large group of copies costs one comparison a member.
+    Each is compared with the members of every earlier group until one is alike, so a large group of copies costs about one
+    comparison a member, and no paragraph that is like any other stays outside its group.
     """
-    last, leaders = None, []
+    last, groups = None, []
     for key, content, shingles in rows:
         if key != last:
-            last, leaders = key, []
-        own, alike = set(np.frombuffer(shingles, "<u4").tolist()), False
-        for other, known in leaders:
-            if SIMILARITY * len(own) <= len(known) and SIMILARITY * len(known) <= len(own):
-                both = len(own & known)
-                if both >= SIMILARITY * (len(own) + len(known) - both):
-                    alike = True
-                    yield content, other
-        if not alike:
-            leaders.append((content, own))
+            last, groups = key, []
+        own = set(np.frombuffer(shingles, "<u4").tolist())
+        home = None
+        for group in groups:
+            other = next((other for other, known in group if _alike(own, known)), None)
+            if other is None:
+                continue
+            yield content, other
+            if home is None:
+                home = group
+            else:
+                home += group
+                group.clear()
+        if home is None:
+            groups.append(home := [])
+        home.append((content, own))
+
+
+def _alike(own: set[int], known: set[int]) -> bool:
+    if SIMILARITY * len(own) > len(known) or SIMILARITY * len(known) > len(own):
+        return False
+    both = len(own & known)
+    return both >= SIMILARITY * (len(own) + len(known) - both)
 
 
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_run: int = LEAST_RUN) -> DataFrame:

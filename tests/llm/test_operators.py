@@ -208,7 +208,7 @@ def test_paragraphs_of_one_key_are_linked_if_similar():
 
     base = range(1, 11)
     rows = [(1, 10, shingles(*base)), (1, 11, shingles(*base, 11, 12)), (1, 12, shingles(*base, 11, 12, 13)), (2, 13, shingles(*base))]
-    assert list(passages._links(iter(rows))) == [(11, 10)]
+    assert list(passages._links(iter(rows))) == [(11, 10), (12, 11)]
 
 
 def test_every_pair_of_a_large_key_is_dealt_to_a_task(spark):
