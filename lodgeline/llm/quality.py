@@ -4,7 +4,8 @@ Every document gets a few rates that grow as text gets worse.  KLL sketches gath
 per language and source.  The sketches are mergeable, so those of small groups are filled up with their language's
 and then with the whole corpus, without another pass over the documents.  A document is rejected where a rate lies far
 above the upper quartile of its own group, measured in the group's own spread.  Rejection therefore doesn't take a
-fixed share: a clean source loses nothing.
+fixed share: a clean source loses nothing.  No group's limit may lie far above what is usual in the corpus, so that a source
+that is mostly bad isn't its own yardstick.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ STATS = "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint
 RATES = {"symbol_rate": 0.1, "capital_rate": 0.2, "repeat_rate": 0.45, "line_rate": 0.4}
 #: Interquartile ranges above the upper quartile that count as far.
 FENCE = 6.0
+#: Times the corpus' usual limit that a group's limit may reach.
+TOLERANCE = 2.0
 #: Documents that a group needs for thresholds of its own.
 LEAST_GROUP = 200
 _CAPITALS, _LETTERS = bytes(range(65, 91)), bytes([*range(65, 91), *range(97, 123)])
@@ -66,6 +69,7 @@ def thresholds(stats: DataFrame, group: list[str], least_group: int = LEAST_GROU
 
     ``stats`` has the columns of ``group``, from the broadest to the narrowest, and those of ``RATES``.  Groups
     of fewer than ``least_group`` documents use the sketches of the next broader group, at last of all documents.
+    No limit is more than ``TOLERANCE`` times the usual one: that of the median group or that of all documents, whichever is lower.
     """
     merged = stats.groupBy(*group).agg(F.count("*").alias("n"), *(F.kll_sketch_agg_double(r).alias(r) for r in RATES))
     merged = stored(merged, "sketches")
@@ -79,7 +83,11 @@ def thresholds(stats: DataFrame, group: list[str], least_group: int = LEAST_GROU
             on &= F.col(c).eqNullSafe(F.col(f"_{level}{c}"))
         found = found.join(broader, on, "left")
     chosen = F.coalesce(*(F.col(f"_{level}") for level in range(len(group), -1, -1)))
-    return found.select(*group, *(chosen[r].alias(r) for r in RATES))
+    # groups count once each, so that a single huge one doesn't decide what is usual
+    usual = merged.agg(F.sum("n").alias("n"), *(F.percentile_approx(F.when(F.col("n") >= least_group, _usual_limit(r)), 0.5).alias(f"{r}_group") for r in RATES),
+                       *(F.kll_merge_agg_double(r).alias(r) for r in RATES)).where("n > 0")
+    usual = usual.select(*(F.least(f"{r}_group", _usual_limit(r)).alias(f"{r}_usual") for r in RATES))
+    return found.crossJoin(F.broadcast(usual)).select(*group, *(F.least(chosen[r], TOLERANCE * F.col(f"{r}_usual")).alias(r) for r in RATES))
 
 
 def _limit(rate: str) -> Column:
@@ -87,6 +95,12 @@ def _limit(rate: str) -> Column:
     return high + F.greatest(F.lit(RATES[rate]), FENCE * (high - low))
 
 
+def _usual_limit(rate: str) -> Column:
+    """A limit from the better half of the documents, which holds while fewer than half are bad."""
+    low, middle = (F.kll_sketch_get_quantile_double(rate, F.lit(q)) for q in (0.25, 0.5))
+    return middle + F.greatest(F.lit(RATES[rate]), 2 * FENCE * (middle - low))
+
+
 def judge(docs: DataFrame, text: str = "text", group: tuple[str, ...] = ("lang", "source"), name: str = "quality", least_group: int = LEAST_GROUP, carry: list[str] | None = None) -> DataFrame:
     """``docs`` (or only its columns ``carry``) with a struct column ``name``: the counts of ``STATS``, ``base_failed`` and ``kept``.
 

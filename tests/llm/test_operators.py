@@ -102,7 +102,14 @@ def test_quality_thresholds_follow_the_source(spark):
     marked = [(100 + i, " ".join(f"{w} |" for w in prose(200 + i, 80).split()), "en", "tables", 1, 1) for i in range(30)]
     stray = (999, marked[0][1], "en", "clean", 1, 1)
     got = quality.judge(spark.createDataFrame([*clean, *marked, stray], SCHEMA), name="q", least_group=20)
-    assert {r.doc_id for r in got.where("NOT q.kept").collect()} == {999}
+    assert {r.doc_id for r in got.where("NOT q.kept").collect()} == {999, *(r[0] for r in marked)}
+
+
+def test_quality_rejects_a_bad_part_of_every_source(spark):
+    clean = [(i, prose(100 + i, 80), "en", f"s{i % 2}", 1, 1) for i in range(60)]
+    marked = [(100 + i, " ".join(f"{w} |" for w in prose(200 + i, 80).split()), "en", f"s{i % 2}", 1, 1) for i in range(40)]
+    got = quality.judge(spark.createDataFrame([*clean, *marked], SCHEMA), name="q", least_group=20)
+    assert {r.doc_id for r in got.where("NOT q.kept").collect()} == {r[0] for r in marked}
 
 
 def test_benchmark_items_are_found(spark, docs, rows, none):
