@@ -1,7 +1,8 @@
 """Passages that repeat across documents, found by MinHash of their paragraphs.
 
-A paragraph is a sentence or line of at least ``LEAST_WORDS`` words, wherever it stands, so that a passage pasted into the middle of
-other text still shares most of its paragraphs with other copies.  Equal paragraphs are merged first.  The different ones are
+A paragraph is a sentence or line, wherever it stands, so that a passage pasted into the middle of other text still shares most of
+its paragraphs with other copies.  One of fewer than ``LEAST_WORDS`` words takes in the words after it, so that lists and verse count
+too, and are cut alike whatever stands before them.  Equal paragraphs are merged first.  The different ones are
 banded by the smallest hashes of their five-word shingles: ``BANDS`` bands of ``ROWS`` hashes find 95 % of the pairs of similarity 0.8
 and 99 % of those of 0.9.  Paragraphs that share a band are compared by exact Jaccard similarity, linked ones form components, and
 runs of repeated paragraphs that are long enough are reported for removal.
@@ -51,12 +52,11 @@ def paragraphs(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     since = np.arange(n) - np.maximum.accumulate(np.where(ends, np.arange(n), 0))
     ends |= (since >= LONG) & (hashes % np.uint64(16) == 0)
     stops = np.flatnonzero(ends) + 1
-    starts = np.append(0, stops[:-1])
+    starts = np.append(0, stops[:-1])  # the text's last word always ends a line
     shingles = sum((hashes[i : n - SHINGLE + 1 + i] + np.uint64(i + 1)) * _MIX[i] for i in range(SHINGLE))
     shingles = (shingles ^ (shingles >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
     shingles ^= shingles >> np.uint64(32)
-    long = stops - starts >= LEAST_WORDS
-    return starts[long], (stops - starts)[long], shingles
+    return np.minimum(starts, n - LEAST_WORDS), np.maximum(stops - starts, LEAST_WORDS), shingles
 
 
 def signatures(starts: np.ndarray, sizes: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -106,7 +106,7 @@ def _alike(own: set[int], known: set[int]) -> bool:
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_run: int = LEAST_RUN) -> DataFrame:
     """``doc_id, first_word, n_words, component_id``: runs of paragraphs that other documents have too.
 
-    ``component_id`` names the group of alike paragraphs that the run starts with.  Words stand between ASCII white space, from 0.
+    ``component_id`` names the group of alike paragraphs that the run starts with, short ones aside.  Words stand between ASCII white space, from 0.
     Null and empty texts give no rows.  Rows equal in id count as one document, rows without id are left out.
     """
     bands = [f"band{i}" for i in range(BANDS)]
@@ -143,10 +143,11 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     named = spread.join(groups, F.col("content") == F.col("node"), "left").where("low < high OR node IS NOT NULL").select("content", "low", "high", F.coalesce("component", "content").alias("component_id"))
     shared = named.groupBy("component_id").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high").select("component_id")
     repeated = stored(named.join(shared, "component_id").select("content", "component_id").distinct(), "repeated")
+    first = F.struct(F.col("n_words") == LEAST_WORDS, "first_word")  # short pieces at the run's edge may hold words around it
     along = Window.partitionBy("doc_id").orderBy("first_word")
     apart = F.col("first_word") - F.lag(F.col("first_word") + F.col("n_words")).over(along) > GAP
     runs = (found.select("doc_id", "first_word", "n_words", "content").distinct().join(repeated, "content")
             .withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("run", F.sum("apart").over(along)))
     return (runs.groupBy("doc_id", "run")
-            .agg(F.min("first_word").alias("first_word"), F.max(F.col("first_word") + F.col("n_words")).alias("end"), F.min_by("component_id", "first_word").alias("component_id"))
+            .agg(F.min("first_word").alias("first_word"), F.max(F.col("first_word") + F.col("n_words")).alias("end"), F.min_by("component_id", first).alias("component_id"))
             .select("doc_id", "first_word", (F.col("end") - F.col("first_word")).alias("n_words"), "component_id").where(F.col("n_words") >= least_run))

@@ -209,6 +209,13 @@ def test_pasted_passage_is_found(spark, none):
     assert passages.repeated_passages(none).count() == 0
 
 
+def test_passage_in_short_lines_is_found(spark):
+    verse = "\n".join(" ".join(prose(400 + i, 5).replace(".", "").split()) for i in range(9))
+    texts = [f"{prose(10 * i, 80)}\n{'so ' * i}\n{verse}\n{prose(10 * i + 1, 50)}" for i in range(3)]
+    got = passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert {(r.doc_id, r.first_word) for r in got} == {(i, 80 + i) for i in range(3)} and min(r.n_words for r in got) >= 40
+
+
 def test_paragraphs_of_one_key_are_linked_if_similar():
     def shingles(*numbers):
         return np.array(numbers, "<u4").tobytes()
