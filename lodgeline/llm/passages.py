@@ -6,6 +6,10 @@ too, and are cut alike whatever stands before them.  Equal paragraphs are merged
 banded by the smallest hashes of their five-word shingles: ``BANDS`` bands of ``ROWS`` hashes find 95 % of the pairs of similarity 0.8
 and 99 % of those of 0.9.  Paragraphs that share a band are compared by exact Jaccard similarity, linked ones form components, and
 runs of repeated paragraphs that are long enough are reported for removal.
+
+Passages may also start and end within sentences, or have none.  So stretches of as many words as a run needs are compared word for
+word too.  Their hashes choose which: the smallest of every ``WITHIN`` neighbours, so that every copy of a passage that is
+``WITHIN - 1`` words longer than a stretch has one in common.  Such a run may miss up to ``WITHIN - 1`` words at either end.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ BANDS, ROWS = 3, 2
 TILE = 5_000
 #: Words that a run of repeated paragraphs must have, and words between two paragraphs of a run.
 LEAST_RUN, GAP = 34, 12
+#: Neighbouring stretches of which at least one is compared.
+WITHIN = 18
 #: Words after which a sentence is also cut, behind words that their hash chooses, so that copies are cut alike.
 LONG = 24
 _ENDS = (b".", b"!", b"?")
@@ -59,6 +65,27 @@ def paragraphs(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.minimum(starts, n - LEAST_WORDS), np.maximum(stops - starts, LEAST_WORDS), shingles
 
 
+def _slide(pick: np.ufunc, values: np.ndarray, n: int) -> np.ndarray:
+    """``pick`` (minimum or maximum) over every ``n`` neighbours."""
+    width = 1
+    while 2 * width <= n:
+        values, width = pick(values[:-width], values[width:]), 2 * width
+    return pick(values[: len(values) - n + width], values[n - width :]) if n > width else values
+
+
+def stretches(shingles: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and hash of the chosen stretches of ``size`` words."""
+    n = size - SHINGLE + 1
+    if len(shingles) < n + WITHIN - 1:
+        return (np.empty(0, np.int64),) * 2
+    sums = np.append(np.uint64(0), np.cumsum(shingles))
+    hashes = (sums[n:] - sums[:-n]) * _FACTORS[0]
+    hashes = (hashes ^ (hashes >> np.uint64(32))).view(np.int64)
+    least = np.pad(_slide(np.minimum, hashes, WITHIN), WITHIN - 1, constant_values=np.iinfo(np.int64).min)
+    chosen = np.flatnonzero(_slide(np.maximum, least, WITHIN) == hashes)
+    return chosen, hashes[chosen]
+
+
 def signatures(starts: np.ndarray, sizes: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A hash of each paragraph's shingles, and its band keys as one row."""
     edges = np.column_stack([starts, starts + sizes - SHINGLE + 1]).ravel()
@@ -104,9 +131,10 @@ def _alike(own: set[int], known: set[int]) -> bool:
 
 
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_run: int = LEAST_RUN) -> DataFrame:
-    """``doc_id, first_word, n_words, component_id``: runs of paragraphs that other documents have too.
+    """``doc_id, first_word, n_words, component_id``: runs of at least ``least_run`` words that other documents have too.
 
-    ``component_id`` names the group of alike paragraphs that the run starts with, short ones aside.  Words stand between ASCII white space, from 0.
+    ``component_id`` names the group of alike paragraphs that the run starts with, short ones aside; that of
+    a run without paragraphs names its stretch of smallest hash.  Words stand between ASCII white space, from 0.
     Null and empty texts give no rows.  Rows equal in id count as one document, rows without id are left out.
     """
     bands = [f"band{i}" for i in range(BANDS)]
@@ -121,14 +149,17 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                         content, keys = signatures(starts, sizes, shingles)
                         low = shingles.astype("<u4").tobytes()
                         parts = [low[4 * a : 4 * b] for a, b in zip(starts.tolist(), (starts + sizes - SHINGLE + 1).tolist())]
-                        out.append(pd.DataFrame({"doc_id": name, "first_word": starts, "n_words": sizes, "content": content} | dict(zip(bands, keys.T)) | {"shingles": parts}))
+                        out.append(pd.DataFrame({"doc_id": name, "first_word": starts, "n_words": sizes, "content": content, "verbatim": False} | dict(zip(bands, keys.T)) | {"shingles": parts}))
+                        starts, content = stretches(shingles, max(SHINGLE, least_run))
+                        if len(starts):
+                            out.append(pd.DataFrame({"doc_id": name, "first_word": starts, "n_words": max(SHINGLE, least_run), "content": content, "verbatim": True} | dict.fromkeys(bands, 0) | {"shingles": None}))
                 if out:
                     yield pd.concat(out)
 
     rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text")).where("doc_id IS NOT NULL")
     numbers = ["doc_id", "first_word", "n_words", "content", *bands]
-    found = stored(rows.mapInPandas(find, ", ".join(f"{name} bigint" for name in numbers) + ", shingles binary"), "paragraphs")
-    different = found.groupBy("content").agg(*(F.max(band).alias(band) for band in bands))
+    found = stored(rows.mapInPandas(find, ", ".join(f"{name} bigint" for name in numbers) + ", shingles binary, verbatim boolean"), "paragraphs")
+    different = found.where("NOT verbatim").groupBy("content").agg(*(F.max(band).alias(band) for band in bands))
     pairs = stored(dealt_pairs(different.select(F.explode(F.array(*bands)).alias("key"), F.col("content").alias("item")), TILE), "candidates")
     wanted = found.join(pairs.select(F.col("item").alias("content")).distinct(), "content", "left_semi").groupBy("content").agg(F.first("shingles").alias("shingles"))
 
@@ -143,10 +174,10 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     named = spread.join(groups, F.col("content") == F.col("node"), "left").where("low < high OR node IS NOT NULL").select("content", "low", "high", F.coalesce("component", "content").alias("component_id"))
     shared = named.groupBy("component_id").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high").select("component_id")
     repeated = stored(named.join(shared, "component_id").select("content", "component_id").distinct(), "repeated")
-    first = F.struct(F.col("n_words") == LEAST_WORDS, "first_word")  # short pieces at the run's edge may hold words around it
-    along = Window.partitionBy("doc_id").orderBy("first_word")
-    apart = F.col("first_word") - F.lag(F.col("first_word") + F.col("n_words")).over(along) > GAP
-    runs = (found.select("doc_id", "first_word", "n_words", "content").distinct().join(repeated, "content")
+    first = F.struct("verbatim", F.col("n_words") == LEAST_WORDS, F.when(F.col("verbatim"), F.col("content")).otherwise(F.col("first_word")))  # short pieces at the run's edge may hold words around it
+    along = Window.partitionBy("doc_id").orderBy("first_word", "n_words", "content")
+    apart = F.col("first_word") - F.max(F.col("first_word") + F.col("n_words")).over(along.rowsBetween(Window.unboundedPreceding, -1)) > GAP
+    runs = (found.select("doc_id", "first_word", "n_words", "content", "verbatim").join(repeated, "content").distinct()
             .withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("run", F.sum("apart").over(along)))
     return (runs.groupBy("doc_id", "run")
             .agg(F.min("first_word").alias("first_word"), F.max(F.col("first_word") + F.col("n_words")).alias("end"), F.min_by("component_id", first).alias("component_id"))

@@ -209,6 +209,15 @@ def test_pasted_passage_is_found(spark, none):
     assert passages.repeated_passages(none).count() == 0
 
 
+def test_passage_from_within_sentences_is_found(spark):
+    plain = lambda seed, n: prose(seed, n).replace(".", "")
+    broken = f"{plain(1001, 8)}. {plain(1002, 25)}. {plain(1003, 18)}"
+    texts = [f"{plain(10 * i, 70 + i)} {p} {plain(10 * i + 1, 60)}" for i, p in enumerate([broken] * 3 + [plain(1005 + 10 * (i // 3), 51) for i in range(60)])]
+    got = passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert sorted(r.doc_id for r in got) == list(range(63))
+    assert len({r.component_id for r in got if r.doc_id < 3}) == 1
+
+
 def test_passage_in_short_lines_is_found(spark):
     verse = "\n".join(" ".join(prose(400 + i, 5).replace(".", "").split()) for i in range(9))
     texts = [f"{prose(10 * i, 80)}\n{'so ' * i}\n{verse}\n{prose(10 * i + 1, 50)}" for i in range(3)]
