@@ -1,8 +1,8 @@
 """Main text of web pages by scoring the element tree.
 
 Every block of text gives points for its length and its commas to the elements around it, fewer the further out they are.
-An element's points are discounted by the share of its text that stands in links.  The best element is taken, with those of
-its siblings that score well.  Elements that are never part of an article (menus, forms, adverts, comments and so on) are left
+An element's points are discounted by the share of its text that stands in links.  The best element is taken, or
+the article around it; without one, those of its siblings that score well and the headings and paragraphs beside it.  Elements that are never part of an article (menus, forms, adverts, comments and so on) are left
 out from the start.
 """
 
@@ -27,6 +27,11 @@ MARKED = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments
 SELF_ENDING = frozenset("p li dt dd tr td th option".split())
 #: Share of the best score from which a sibling is kept.
 SIBLING = 0.2
+#: Share of text in links up to which a heading or paragraph beside the best element is kept.
+LINKED = 0.25
+#: Elements that say themselves that they hold the article.
+ARTICLES = ("article", "main")
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
 
 class _Element:
@@ -115,11 +120,15 @@ def main_text(html: str | None) -> str:
     if not elements:
         return ""
     best = max(elements, key=lambda e: e.points)
-    least = SIBLING * best.points
+    around = best
+    while around and around.tag not in ARTICLES:
+        around = around.parent
+    best, least = around or best, SIBLING * best.points
+    beside = lambda e: e.points >= least or not around and e.tag in ("p", *HEADINGS) and e.linked <= LINKED * e.size
     kept = []
     for holder, text in reader.blocks:
         element = holder
-        while element and element is not best and not (element.parent is best.parent and element.points >= least):
+        while element and element is not best and not (element.parent is best.parent and beside(element)):
             element = element.parent
         if element:
             kept.append(text)

@@ -187,6 +187,13 @@ def test_main_text():
     assert pagetext.main_text(None) == pagetext.main_text("") == pagetext.main_text("<nav>x</nav>") == ""
 
 
+def test_headline_and_lead_outside_the_body_are_kept():
+    body = "".join(f"<p>{prose(i, 60)}</p>" for i in range(5))
+    for around in ("article", "div"):
+        text = pagetext.main_text(f"<body><{around}><h1>A title</h1><p>The lead.</p><div>{body}</div></{around}><p><a href=/>More</a></p></body>")
+        assert text.split("\n\n") == ["A title", "The lead.", *(" ".join(prose(i, 60).split()) for i in range(5))]
+
+
 def test_repeated_bytes_match_brute_force(docs, rows, none):
     texts = [(r[0], (r[1] or "").encode()) for r in rows]
     often = Counter(t[i : i + 400] for _, t in texts for i in range(len(t) - 399))
