@@ -3,7 +3,7 @@
 Every block of text gives points for its length and its commas to the elements around it, fewer the further out they are.
 An element's points are discounted by the share of its text that stands in links.  The best element is taken, or
 the article around it; without one, those of its siblings that score well and the headings and paragraphs beside it.  Elements that are never part of an article (menus, forms, adverts, comments and so on) are left
-out from the start.
+out from the start, but not those that only look so and hold the article themselves.
 """
 
 from __future__ import annotations
@@ -23,6 +23,10 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 LEFT_OUT = frozenset("aside button dialog footer form head header iframe menu nav noscript object script select style svg template textarea title".split())
 #: Words in class, id and role that mark elements as not part of the article.
 MARKED = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|header|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+#: Parts of class names that say what an element has beside it or lacks, not what it is.
+BESIDE = re.compile(r"(?<![^\s_-])(?:has|with|no)[_-]\S*", re.I)
+#: Share of the page's text from which a marked element counts as the page's frame.
+FRAME = 0.8
 #: Elements that an opening element of the same kind ends.
 SELF_ENDING = frozenset("p li dt dd tr td th option".split())
 #: Share of the best score from which a sibling is kept.
@@ -35,10 +39,11 @@ HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "out", "points", "size", "linked")
+    __slots__ = ("tag", "parent", "out", "marked", "frame", "points", "size", "linked")
 
     def __init__(self, tag: str, parent: _Element | None, out: bool):
         self.tag, self.parent, self.out = tag, parent, out
+        self.marked = self.frame = False
         self.points, self.size, self.linked = 0.0, 0, 0
 
 
@@ -77,8 +82,12 @@ class _Reader(HTMLParser):
             self.text.append(" ")
         if tag not in VOID:
             marks = [v for k, v in attrs if v and k in ("class", "id", "role")]
-            out = self.at.out or tag in LEFT_OUT or tag not in ("html", "body", "article", "main") and any(map(MARKED.search, marks))
-            self.at = _Element(tag, self.at, out)
+            marked = tag not in ("html", "body", *ARTICLES) and any(MARKED.search(BESIDE.sub("", m)) for m in marks)
+            self.at = _Element(tag, self.at, self.at.out or tag in LEFT_OUT or marked and tag not in BLOCKS)
+            self.at.marked = marked
+            element = self.at.parent if tag in ARTICLES else None
+            while element:
+                element.frame, element = True, element.parent
             self.links += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
@@ -103,13 +112,45 @@ class _Reader(HTMLParser):
         self._end_block()
 
 
+def _unmarked(blocks: list[tuple[_Element, str]]) -> list[tuple[_Element, str]]:
+    """The blocks outside marked elements.
+
+    Where no article has a paragraph outside them, those around an article or nearly all of the text are the page's frame.
+    """
+    sizes: dict[_Element, int] = {}
+    found = False
+    for holder, text in blocks:
+        element, article, marked = holder, False, False
+        while element:
+            article |= element.tag in ARTICLES
+            if element.marked:
+                marked = True
+                sizes[element] = sizes.get(element, 0) + len(text)
+            element = element.parent
+        found |= article and not marked and holder.tag not in HEADINGS
+    if not sizes:
+        return blocks
+    least = FRAME * sum(len(text) for _, text in blocks)
+    for element, size in sizes.items():
+        element.marked = found or not element.frame and size < least
+    kept = []
+    for holder, text in blocks:
+        element = holder
+        while element and not element.marked:
+            element = element.parent
+        if not element:
+            kept.append((holder, text))
+    return kept
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, joined by an empty line; empty if there are none."""
     reader = _Reader()
     reader.feed(html or "")
     reader.close()
+    blocks = _unmarked(reader.blocks)
     elements: dict[_Element, None] = {}
-    for holder, text in reader.blocks:
+    for holder, text in blocks:
         points = 1 + text.count(",") + min(len(text) / 100, 3)
         size, linked = holder.size, holder.linked
         element, share = (holder.parent if holder.tag in ("p", "pre", "li", "td") or holder.tag[:1] == "h" and holder.tag[1:].isdigit() else holder) or holder, 1.0
@@ -126,7 +167,7 @@ def main_text(html: str | None) -> str:
     best, least = around or best, SIBLING * best.points
     beside = lambda e: e.points >= least or not around and e.tag in ("p", *HEADINGS) and e.linked <= LINKED * e.size
     kept = []
-    for holder, text in reader.blocks:
+    for holder, text in blocks:
         element = holder
         while element and element is not best and not (element.parent is best.parent and beside(element)):
             element = element.parent

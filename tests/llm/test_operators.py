@@ -194,6 +194,15 @@ def test_headline_and_lead_outside_the_body_are_kept():
         assert text.split("\n\n") == ["A title", "The lead.", *(" ".join(prose(i, 60).split()) for i in range(5))]
 
 
+def test_marked_frame_around_the_article_is_read():
+    body = "<p>First, some text.</p><p>Second, more text.</p>"
+    comments = f"<div id=comments><article><p>{prose(1, 90)}</p></article></div>"
+    for name in ("page has-sidebar", "no-sidebar", "page-with-sidebar", "sidebar layout"):
+        for inner in (f"<article>{body}</article>", body):
+            assert pagetext.main_text(f'<body><div class="{name}">{inner}</div></body>') == "First, some text.\n\nSecond, more text."
+    assert pagetext.main_text(f"<body><article>{body}</article>{comments}</body>") == "First, some text.\n\nSecond, more text."
+
+
 def test_repeated_bytes_match_brute_force(docs, rows, none):
     texts = [(r[0], (r[1] or "").encode()) for r in rows]
     often = Counter(t[i : i + 400] for _, t in texts for i in range(len(t) - 399))
