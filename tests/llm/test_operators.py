@@ -169,6 +169,16 @@ def test_licenses(docs, rows, none):
     assert licenses.scan_licenses(none).count() == 0
 
 
+def test_every_notice_is_found_by_itself(spark):
+    long = {prose(1, 300): "long"}
+    texts = {**licenses.NOTICES, "Licensed under CC BY-NC 4.0.": "cc-by-nc", **long}
+    rows = [(i, f"{prose(50 + i, 20)} {text} {prose(90 + i, 20)}") for i, text in enumerate(texts)]
+    got = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id int, text string"), notices=licenses.NOTICES | long).collect()
+    for (text, label), row in zip(texts.items(), sorted(got), strict=True):
+        assert label in row.labels.split(","), text
+        assert row.labels == label or not text.startswith(("CC", "Commons", "Licensed under CC")), text
+
+
 def test_urls(spark):
     known = {"http://WWW.Example.net/en/x?y": ("example.net/en/", "allow"), "http://a.net/": ("net/", "block"), "http://b.org/fr/": ("org/fr/", "allow"),
              "https://best-casino.org/a#b": (None, "block"), "http://plain.org": (None, "allow"), "no scheme": (None, "allow"), None: (None, "allow"), "": (None, "allow")}
