@@ -46,8 +46,7 @@ def words_of(text: str | None) -> list[str]:
     return _WORD.findall((text or "").lower())
 
 
-def _shingles(words: list[str]) -> list[tuple[str, ...]]:
-    k = min(SHINGLE, len(words))
+def _shingles(words: list[str], k: int) -> list[tuple[str, ...]]:
     return list(zip(*(words[i:] for i in range(k))))
 
 
@@ -134,8 +133,9 @@ class Index:
                 continue
             item_id, words = self.items[item]
             near = split[text][max(0, start - len(words)) : start + 2 * PIECE + len(words)]
-            there, wanted = set(_shingles(near)), _shingles(words)
-            has = [s in there or s == tuple(near) for s in wanted]
+            k = min(SHINGLE, len(words))
+            there = set(_shingles(near, k))
+            has = [s in there for s in _shingles(words, k)]
             middle = (len(has) + 1) // 2
             question, answer = sum(has[:middle]) / middle, sum(has[middle:]) / max(1, len(has) - middle) if has[middle:] else 1.0
             if sum(has) >= LEAST_OVERLAP * len(has) and min(question, answer) >= LEAST_PART:

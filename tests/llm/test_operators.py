@@ -120,6 +120,12 @@ def test_benchmark_items_are_found(spark, docs, rows, none):
     assert decontaminate.benchmark_leaks(none, items).count() == decontaminate.benchmark_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_within_text():
+    index = decontaminate.Index([(1, "river Alder floods"), (2, prose(50, 150))])
+    found = index.search([f"{prose(1, 40)} river Alder floods {prose(2, 40)}", f"{prose(1, 40)} floods Alder river {prose(2, 40)}", "river Alder floods"])
+    assert [[row[0] for row in rows] for rows in found] == [[1], [], [1]]
+
+
 def test_mix_reaches_targets(spark, docs, none):
     sizes = {"a": 5000, "b": 3000, "c": 100, None: 900}
     many = [(i, prose(i, 10), "en", source, 1, 1) for source, n in sizes.items() for i in range(n // 10)]
