@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import sys
+from collections.abc import Iterator
 from types import ModuleType
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +46,31 @@ def dealt_pairs(keyed: DataFrame, tile: int) -> DataFrame:
             .select("key", "item", F.explode(others).alias("pair")).select(F.xxhash64("key", "pair.x", "pair.y").alias("key"), "item"))
 
 
+def joined_digests(rows: DataFrame, key: str, order: str, text: str, separator: str) -> DataFrame:
+    """``key, digest``: SHA-256 of each key's texts in their ``order``, with ``separator`` between them.
+
+    Texts stream through the digest, so a key with very many of them needs no more memory than others.
+    """
+    def digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        now, digest = None, None
+        for batch in batches:
+            done = []
+            for name, part in zip(batch[key].tolist(), batch[text]):
+                if digest and name == now:
+                    digest.update(separator.encode())
+                else:
+                    if digest:
+                        done.append((now, digest.hexdigest()))
+                    now, digest = name, hashlib.sha256()
+                digest.update(part.encode())
+            yield pd.DataFrame(done, columns=["key", "digest"])
+        if digest:
+            yield pd.DataFrame([(now, digest.hexdigest())], columns=["key", "digest"])
+
+    ordered = rows.select(key, order, text).repartition(key).sortWithinPartitions(key, order).select(key, text)
+    return ordered.mapInPandas(digests, f"key {rows.schema[key].dataType.simpleString()}, digest string").withColumnRenamed("key", key)
+
+
 def worker_state() -> dict:
     """A dictionary that lives as long as the Python process; a worker of Spark runs many tasks one after another."""
     name = "lodgeline_worker_state"

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeline.llm import decontaminate, licenses, mixing, pagetext, passages, quality, repeats, simhash, tokenfiles, urls
+from lodgeline.llm import decontaminate, licenses, minhash, mixing, pagetext, passages, quality, repeats, simhash, tokenfiles, urls
 from lodgeline.session import load_table
 
 #: Rules for urls: host and start of the path, and what is said of them.
@@ -22,6 +22,7 @@ MAX_EPOCHS = 3
 TOKENIZER, END_ID = "byte_bpe_50k.json", 2
 SHINGLE_WORDS, MAX_BITS = 4, 4
 REPEAT_BYTES = 400
+COPY_SHINGLE_WORDS, COPY_PERCENT = 2, 80
 
 
 def tokenizer_file() -> str:
@@ -81,3 +82,8 @@ def token_offsets(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return pagetext.extract_text(load_table(spark, folder, "pages"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents grouped by the word pairs that they share; one of each group is kept."""
+    return minhash.near_copies(load_table(spark, folder, "documents"), words_per_shingle=COPY_SHINGLE_WORDS, min_percent=COPY_PERCENT)
