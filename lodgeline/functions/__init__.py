@@ -6,6 +6,7 @@ from lodgeline.functions.dates import (
     legacy_partition_keys,
     partition_keys,
     utc_date,
+    utc_timestamp,
 )
 from lodgeline.functions.flags import presence_flag, sentinel_to_null, to_boolean
 from lodgeline.functions.lists import (
@@ -45,4 +46,5 @@ __all__ = [
     "to_boolean",
     "trim_blank",
     "utc_date",
+    "utc_timestamp",
 ]

@@ -52,3 +52,13 @@ def legacy_partition_keys(ts: Column | str) -> dict[str, Column]:
 def key_date(year: str = "year", month: str = "month", day: str = "day") -> Column:
     """The date named by calendar partition keys (NULL when any key is NULL)."""
     return F.make_date(F.col(year), F.col(month), F.col(day))
+
+
+def utc_timestamp(text: Column) -> Column:
+    """A timestamp from text in any form that Spark reads; without a time zone it is in UTC, whatever the session's zone.
+
+    Text that is no timestamp gives NULL.
+    """
+    day = F.concat(text.try_cast("date").cast("string"), F.lit("T00:00:00Z"))
+    zoned = text.rlike(r"([A-Za-z]|[+-]\d\d?(:?\d\d)*)$")
+    return F.when(text.rlike(r"^\d+(-\d+)*$"), day).when(zoned, text).otherwise(F.concat(text, F.lit("Z"))).try_cast("timestamp")

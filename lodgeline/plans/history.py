@@ -12,9 +12,10 @@ from lodgeline.operators.cleaning import clean_listings
 from lodgeline.operators.features import build_model_table
 from lodgeline.plans.columns import sql_money
 from lodgeline.plans.selections import staged_listings
-from lodgeline.session import load_table, workspace
+from lodgeline.session import load_table, table_path, workspace
 from lodgeline.sources.tables import read_table, write_partitioned
 from lodgeline.spec import LISTINGS
+from lodgeline.streaming.current import keep_current
 
 
 def price_history(spark: SparkSession, root: str) -> DataFrame:
@@ -33,6 +34,22 @@ SELECT * FROM moves WHERE price <> previous_price
 """
 
 
+def stream_current_listings(spark: SparkSession, root: str, files_per_batch: int = 100) -> DataFrame:
+    """The newest snapshot of every listing, after all listings rows have been read as a stream."""
+    schema = load_table(spark, root, "listings").schema
+    # a stream reads a pattern whether the table is a single file or a folder
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(table_path(root, "listings") + "*")
+    query, table = keep_current(stream, workspace(spark, "current"))
+    query.awaitTermination()
+    return table.read(spark).select("id", "scrape_id", "last_scraped", "price", "availability_30")
+
+
+STREAM_CURRENT_LISTINGS_SQL = f"""
+SELECT id, scrape_id, last_scraped, p AS price, availability_30 FROM (SELECT *, {sql_money("price")} AS p FROM listings)
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY last_scraped DESC NULLS LAST, scrape_id DESC NULLS LAST, p NULLS LAST, availability_30 NULLS LAST) = 1
+"""
+
+
 def build_history_features(spark: SparkSession, root: str, days: int = 90) -> DataFrame:
     """The model table with each listing's previous price and the recent prices of comparable ones.
 

@@ -147,3 +147,9 @@ def test_r2_matches_regression_evaluator(spark):
     df = spark.createDataFrame(rows, "label double, prediction double, side string")
     want = RegressionEvaluator(metricName="r2", labelCol="label", predictionCol="prediction").evaluate(df)
     assert m.r2_metrics(df, F.col("side")).first().r2 == pytest.approx(want, rel=1e-12)
+
+
+def test_r2_of_equal_labels_is_null(spark):
+    rows = spark.createDataFrame([("train", 5.0, 4.0), ("test", 3.0, 2.0), ("test", 3.0, 4.0)], "side string, label double, prediction double")
+    assert tuple(m.r2_metrics(rows, F.col("side")).first()) == (1, 2, None)
+    assert tuple(m.r2_metrics(rows.limit(1), F.col("side")).first()) == (1, 0, None)
