@@ -27,7 +27,6 @@ NOTICES = {
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met": "bsd",
     "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": "isc",
     "This Source Code Form is subject to the terms of the Mozilla Public License": "mpl",
-    "This work is licensed under a Creative Commons Attribution": "cc-by",
     "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software": "mit",
     "The software is provided \"as is\", without warranty of any kind, express or implied, including but not limited to the warranties of merchantability, "
     "fitness for a particular purpose and noninfringement. In no event shall the authors or copyright holders be liable for any claim, damages or other liability, "

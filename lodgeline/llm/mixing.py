@@ -53,10 +53,10 @@ def _bucket(doc_id: str, seed: int) -> Column:
 
 
 def plan_mix(sizes: DataFrame, weights: DataFrame, max_epochs: int = 3, seed: int = 0) -> DataFrame:
-    """One row per source: ``source, source_size, target, whole, cut``.
+    """One row per source: ``source, source_size, target, whole, cut, swapped``.
 
     ``sizes`` has ``doc_id, source, size``, ``weights`` has ``source, weight``.  Each document is taken ``whole``
-    times, and once more if its seeded bucket is below ``cut``.
+    times, and once more if its seeded bucket is below ``cut``; for the bucket ``swapped`` it is the other way round.
     """
     buckets = stored(sizes.groupBy("source", _bucket("doc_id", seed).alias("bucket")).agg(F.sum("size").alias("size")), "buckets")
     named = weights.select(F.col("source").alias("named"), "weight")
@@ -66,17 +66,22 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, max_epochs: int = 3, seed: in
     targets = stored(targets.withColumn("whole", F.floor(rate + 1e-9)).withColumn("rest", F.greatest(F.lit(0.0), F.col("target") - F.col("whole") * F.col("source_size"))), "targets")
     upto = F.sum("size").over(Window.partitionBy("source").orderBy("bucket"))
     slices = buckets.select(F.col("source").alias("named"), "bucket", "size", upto.alias("upto"))
-    taken = (F.col("upto") - F.col("size") / 2 < F.col("rest")) & (F.col("size") > 0)
-    cuts = (targets.join(slices, F.col("source").eqNullSafe(F.col("named"))).where(taken)
-            .groupBy("source").agg(F.max("bucket").alias("cut")).withColumnRenamed("source", "named"))
-    return stored(targets.join(cuts, F.col("source").eqNullSafe(F.col("named")), "left")
-                  .select("source", "source_size", "target", "whole", (F.coalesce("cut", F.lit(-1)) + 1).alias("cut")), "mix")
+    dealt = targets.join(slices, F.col("source").eqNullSafe(F.col("named"))).where("size > 0").withColumn("taken", F.col("upto") - F.col("size") / 2 < F.col("rest"))
+    cuts = dealt.groupBy("named", "rest").agg(F.max(F.when(F.col("taken"), F.col("bucket"))).alias("cut"), F.coalesce(F.sum(F.when(F.col("taken"), F.col("size"))), F.lit(0)).alias("sum"))
+    cuts = cuts.select(F.col("named").alias("of"), "cut", (F.col("rest") - F.col("sum")).alias("gap"))
+    # one bucket more or less, where that comes closer: a source of few documents would miss its target otherwise
+    off = F.abs(F.col("gap") - F.when(F.col("taken"), -F.col("size")).otherwise(F.col("size")))
+    swaps = dealt.join(cuts, F.col("named").eqNullSafe(F.col("of"))).groupBy("of", "cut", "gap").agg(F.min(F.struct(off.alias("off"), "bucket")).alias("best"))
+    swaps = swaps.select("of", "cut", F.when(F.col("best.off") < F.abs("gap"), F.col("best.bucket")).alias("swapped"))
+    return stored(targets.join(swaps, F.col("source").eqNullSafe(F.col("of")), "left")
+                  .select("source", "source_size", "target", "whole", (F.coalesce("cut", F.lit(-1)) + 1).alias("cut"), F.coalesce("swapped", F.lit(-1)).alias("swapped")), "mix")
 
 
 def _with_copies(docs: DataFrame, plan: DataFrame, doc_id: str, source: str, seed: int) -> tuple[DataFrame, dict[str, str]]:
     names = {c: free_name(docs, f"mix_{c}") for c in [*plan.columns, "copies"]}
     plan = plan.withColumnsRenamed(names)
-    copies = F.col(names["whole"]) + (_bucket(doc_id, seed) < F.col(names["cut"])).cast("bigint")
+    bucket = _bucket(doc_id, seed)
+    copies = F.col(names["whole"]) + ((bucket < F.col(names["cut"])) != (bucket == F.col(names["swapped"]))).cast("bigint")
     return docs.join(plan, F.col(source).eqNullSafe(F.col(names["source"]))).withColumn(names["copies"], copies), names
 
 

@@ -20,7 +20,7 @@ BLOCKS = frozenset("address article aside blockquote body center dd details div
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never part of an article.
-LEFT_OUT = frozenset("aside button dialog footer form head header iframe menu nav noscript object script select style svg template textarea title".split())
+LEFT_OUT = frozenset("aside button dialog footer head header iframe menu nav noscript object script select style svg template textarea title".split())
 #: Words in class, id and role that mark elements as not part of the article.
 MARKED = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|header|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 #: Parts of class names that say what an element has beside it or lacks, not what it is.
@@ -39,12 +39,14 @@ HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "out", "marked", "frame", "points", "size", "linked")
+    __slots__ = ("tag", "parent", "out", "marked", "in_marked", "in_article", "frame", "kept", "points", "size", "linked", "total")
 
-    def __init__(self, tag: str, parent: _Element | None, out: bool):
-        self.tag, self.parent, self.out = tag, parent, out
-        self.marked = self.frame = False
-        self.points, self.size, self.linked = 0.0, 0, 0
+    def __init__(self, tag: str, parent: _Element | None, out: bool, marked: bool):
+        self.tag, self.parent, self.out, self.marked = tag, parent, out, marked
+        self.in_marked = marked or parent is not None and parent.in_marked
+        self.in_article = tag in ARTICLES or parent is not None and parent.in_article
+        self.frame = self.kept = False
+        self.points, self.size, self.linked, self.total = 0.0, 0, 0, 0
 
 
 class _Reader(HTMLParser):
@@ -52,7 +54,8 @@ class _Reader(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.at = self.root = _Element("", None, False)
+        self.at = _Element("", None, False, False)
+        self.elements = [self.at]  # parents come before their children
         self.blocks: list[tuple[_Element, str]] = []
         self.text: list[str] = []
         self.links = self.linked = 0
@@ -82,11 +85,11 @@ class _Reader(HTMLParser):
             self.text.append(" ")
         if tag not in VOID:
             marks = [v for k, v in attrs if v and k in ("class", "id", "role")]
-            marked = tag not in ("html", "body", *ARTICLES) and any(MARKED.search(BESIDE.sub("", m)) for m in marks)
-            self.at = _Element(tag, self.at, self.at.out or tag in LEFT_OUT or marked and tag not in BLOCKS)
-            self.at.marked = marked
+            marked = tag == "form" or tag not in ("html", "body", *ARTICLES) and any(MARKED.search(BESIDE.sub("", m)) for m in marks)
+            self.at = _Element(tag, self.at, self.at.out or tag in LEFT_OUT or marked and tag not in BLOCKS, marked)
+            self.elements.append(self.at)
             element = self.at.parent if tag in ARTICLES else None
-            while element:
+            while element and not element.frame:
                 element.frame, element = True, element.parent
             self.links += tag == "a"
 
@@ -107,40 +110,33 @@ class _Reader(HTMLParser):
             self.text.append(data)
             self.linked += len(data) if self.links > 0 else 0
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """As in any browser, a section of unknown kind ends at the next ``>``."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.rawdata.find(">", i) + 1 or -1
+
     def close(self) -> None:
         super().close()
         self._end_block()
 
 
-def _unmarked(blocks: list[tuple[_Element, str]]) -> list[tuple[_Element, str]]:
+def _leave_out_marked(elements: list[_Element], blocks: list[tuple[_Element, str]]) -> list[tuple[_Element, str]]:
     """The blocks outside marked elements.
 
     Where no article has a paragraph outside them, those around an article or nearly all of the text are the page's frame.
     """
-    sizes: dict[_Element, int] = {}
-    found = False
-    for holder, text in blocks:
-        element, article, marked = holder, False, False
-        while element:
-            article |= element.tag in ARTICLES
-            if element.marked:
-                marked = True
-                sizes[element] = sizes.get(element, 0) + len(text)
-            element = element.parent
-        found |= article and not marked and holder.tag not in HEADINGS
-    if not sizes:
-        return blocks
-    least = FRAME * sum(len(text) for _, text in blocks)
-    for element, size in sizes.items():
-        element.marked = found or not element.frame and size < least
-    kept = []
     for holder, text in blocks:
-        element = holder
-        while element and not element.marked:
-            element = element.parent
-        if not element:
-            kept.append((holder, text))
-    return kept
+        holder.total += len(text)
+    for element in reversed(elements[1:]):
+        element.parent.total += element.total
+    found = any(h.in_article and not h.in_marked and h.tag not in HEADINGS for h, _ in blocks)
+    least = FRAME * elements[0].total
+    for element in elements:
+        element.marked = element.marked and (found or not element.frame and element.total < least)
+        element.in_marked = element.marked or element.parent is not None and element.parent.in_marked
+    return [(holder, text) for holder, text in blocks if not holder.in_marked]
 
 
 def main_text(html: str | None) -> str:
@@ -148,32 +144,26 @@ def main_text(html: str | None) -> str:
     reader = _Reader()
     reader.feed(html or "")
     reader.close()
-    blocks = _unmarked(reader.blocks)
-    elements: dict[_Element, None] = {}
+    elements = reader.elements
+    blocks = _leave_out_marked(elements, reader.blocks)
+    if not blocks:
+        return ""
     for holder, text in blocks:
         points = 1 + text.count(",") + min(len(text) / 100, 3)
-        size, linked = holder.size, holder.linked
-        element, share = (holder.parent if holder.tag in ("p", "pre", "li", "td") or holder.tag[:1] == "h" and holder.tag[1:].isdigit() else holder) or holder, 1.0
-        while element:
-            element.points += points * share * (1 - linked / max(1, size))
-            elements[element] = None
-            element, share = element.parent, share / 2
-    if not elements:
-        return ""
+        inner = holder.tag in ("p", "pre", "li", "td") or holder.tag[:1] == "h" and holder.tag[1:].isdigit()
+        element = (holder.parent if inner else holder) or holder
+        element.points += points * (1 - holder.linked / max(1, holder.size))
+    for element in reversed(elements[1:]):
+        element.parent.points += element.points / 2
     best = max(elements, key=lambda e: e.points)
     around = best
     while around and around.tag not in ARTICLES:
         around = around.parent
     best, least = around or best, SIBLING * best.points
-    beside = lambda e: e.points >= least or not around and e.tag in ("p", *HEADINGS) and e.linked <= LINKED * e.size
-    kept = []
-    for holder, text in blocks:
-        element = holder
-        while element and element is not best and not (element.parent is best.parent and beside(element)):
-            element = element.parent
-        if element:
-            kept.append(text)
-    return "\n\n".join(kept)
+    for element in elements:
+        beside = element.parent is best.parent and (element.points >= least or not around and element.tag in ("p", *HEADINGS) and element.linked <= LINKED * element.size)
+        element.kept = element is best or beside or element.parent is not None and element.parent.kept
+    return "\n\n".join(text for holder, text in blocks if holder.kept)
 
 
 def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:

@@ -49,7 +49,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Text counts of every document, and whether the quality rules keep it."""
     judged = quality.judge(load_table(spark, folder, "documents"), carry=["doc_id"])
-    return judged.select("doc_id", "quality.*")
+    first = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    rates = [c for c in judged.schema["quality"].dataType.names if c not in first]
+    return judged.select("doc_id", *(f"quality.{c}" for c in first + rates))
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

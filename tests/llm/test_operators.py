@@ -273,3 +273,38 @@ def test_every_pair_of_a_large_key_is_dealt_to_a_task(spark):
         together.setdefault(row.key, set()).add(row.item)
     assert all(any({a, b} <= items for items in together.values()) for a in range(23) for b in range(a))
     assert max(map(len, together.values())) < 23
+
+
+PARAGRAPH = "<p>A paragraph of some length, with commas, and enough words to count.</p>"
+
+
+@pytest.mark.parametrize("html, paragraphs", [
+    (f"<![foo]>{PARAGRAPH}", 1), (f"<![ x]>{PARAGRAPH}<![", 1), (f"<form><article>{PARAGRAPH * 3}</article></form>", 3), (f"<form><div>{PARAGRAPH * 3}</div></form>", 3),
+    (f"<form><p>Search this site, now</p></form><div>{PARAGRAPH * 6}</div>", 6), (f"<article>{PARAGRAPH}<form>{PARAGRAPH}</form></article>", 1), ("<div>" * 8000 + PARAGRAPH, 1)])
+def test_pages_with_odd_markup(html, paragraphs):
+    assert pagetext.main_text(html).count("A paragraph of some length") == paragraphs
+    assert "Search" not in pagetext.main_text(html)
+
+
+def test_words_are_remembered_over_generations(monkeypatch):
+    monkeypatch.setattr(tokenfiles, "REMEMBERED", 40)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder, texts = tokenfiles.Encoder(path, 2, "<u2"), [prose(i, 20) + " the same few words, again" for i in range(30)]
+    want = [np.array(e.ids + [2], "<u2").tobytes() for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [encoder.encode([t])[0] for t in texts] == want
+    assert len(encoder.later) + len(encoder.before[" "]) < 100
+
+
+def test_free_licence_is_not_read_into_a_restricted_one(spark):
+    texts = ["licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 licence", "a Creative Commons Attribution 4.0 licence"]
+    got = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert {r.doc_id: r.labels for r in got} == {0: "cc-by-nc-sa", 1: "cc-by"}
+
+
+def test_small_sources_come_near_their_target(spark):
+    sizes = [900, 40, 700, 30, 500, 20, 350, 10, 260, 120]
+    rows = [(10 * s + i, " ".join(["w"] * n), s) for s in range(8) for i, n in enumerate(sizes)]
+    got = mixing.mix_report(spark.createDataFrame(rows, "doc_id int, text string, source int").selectExpr("doc_id", "text", "string(source) AS source"), (5.0, 2.0, 1.0)).collect()
+    for source in range(8):
+        mine = [r for r in got if r.doc_id // 10 == source]
+        assert abs(sum(r.taken for r in mine) - mine[0].target) < 0.1 * mine[0].target
