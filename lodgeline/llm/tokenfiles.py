@@ -115,6 +115,7 @@ class Encoder:
         self.by_word = type(before).__name__ == "ByteLevel" and not before.add_prefix_space and before.use_regex and self.tokenizer.normalizer is None
         self.end = np.array([end_id], dtype).tobytes()
         self.first, self.later, self.tails = {}, {}, {"": b""}  # words at the start, after a space, and punctuation
+        self.before = {"": {}, " ": {}}  # the words of the previous generation
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
@@ -125,9 +126,11 @@ class Encoder:
         return np.array([t.id for t in tokens], self.dtype).tobytes()
 
     def _learn(self, known: dict[str, bytes], words: set[str], before: str) -> None:
-        rest = []
+        rest, older = [], self.before[before]
         for word in words.difference(known):
-            if plain := _PLAIN.fullmatch(word):
+            if word in older:
+                known[word] = older[word]
+            elif plain := _PLAIN.fullmatch(word):
                 letters, tail = plain.groups()
                 if tail not in self.tails:
                     self.tails[tail] = self._piece(tail)
@@ -141,7 +144,9 @@ class Encoder:
         """The ids of each text, with the end id."""
         if not self.by_word:
             return [ids + self.end for ids in self._whole(texts)]
-        if len(self.later) + len(self.first) + len(self.tails) > REMEMBERED:
+        if len(self.later) + len(self.first) + len(self.tails) > REMEMBERED // 2:
+            # words that come up again are taken over from here; the others go with the next generation
+            self.before = {"": self.first, " ": self.later}
             self.first, self.later, self.tails = {}, {}, {"": b""}
         parts = [_GAP.split(t) if _WIDE.search(t) else t.split(" ") for t in texts]
         self._learn(self.first, {p[0] for p in parts}, "")
