@@ -10,12 +10,13 @@ from lodgeline import functions as lf
 from lodgeline.operators import history
 from lodgeline.operators.cleaning import clean_listings
 from lodgeline.operators.features import build_model_table
-from lodgeline.plans.columns import sql_money
+from lodgeline.operators.states import STATE, HistoryTable
+from lodgeline.plans.columns import sql_flag, sql_money
 from lodgeline.plans.selections import staged_listings
 from lodgeline.session import load_table, table_path, workspace
 from lodgeline.sources.tables import read_table, write_partitioned
 from lodgeline.spec import LISTINGS
-from lodgeline.streaming.current import keep_current
+from lodgeline.streaming.current import clean_rows, keep_current
 
 
 def price_history(spark: SparkSession, root: str) -> DataFrame:
@@ -50,6 +51,25 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY last_scraped DESC NULLS LAST
 """
 
 
+def build_listing_history(spark: SparkSession, root: str) -> DataFrame:
+    """Past states of every listing: price and terms, with the time from when and until when they held."""
+    table = HistoryTable(workspace(spark, "listing-history"))
+    table.add(clean_rows(load_table(spark, root, "listings")))
+    return table.read(spark)
+
+
+BUILD_LISTING_HISTORY_SQL = f"""
+WITH cleaned AS (SELECT * REPLACE ({sql_money("price")} AS price, {sql_flag("instant_bookable")} AS instant_bookable) FROM listings WHERE last_scraped IS NOT NULL),
+snapshots AS (SELECT id, last_scraped, struct_pack({", ".join(f"{c} := {c}" for c in STATE)}) AS state FROM cleaned
+              QUALIFY row_number() OVER (PARTITION BY id, last_scraped ORDER BY scrape_id DESC, {", ".join(f"{c} NULLS LAST" for c in STATE)}) = 1),
+places AS (SELECT *, row_number() OVER w AS place, lag(state) OVER w AS before, count(*) OVER (PARTITION BY id) AS n
+           FROM snapshots WINDOW w AS (PARTITION BY id ORDER BY last_scraped)),
+starts AS (SELECT * FROM places WHERE place = 1 OR state IS DISTINCT FROM before)
+SELECT id, unnest(state), last_scraped AS valid_from, lead(last_scraped) OVER w AS valid_to, coalesce(lead(place) OVER w, n + 1) - place AS n_snapshots
+FROM starts WINDOW w AS (PARTITION BY id ORDER BY last_scraped)
+"""
+
+
 def build_history_features(spark: SparkSession, root: str, days: int = 90) -> DataFrame:
     """The model table with each listing's previous price and the recent prices of comparable ones.
 

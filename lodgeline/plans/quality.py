@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgeline.operators import quality as q
 from lodgeline.operators.cleaning import add_partition_keys
-from lodgeline.session import load_table
+from lodgeline.operators.dependencies import find_dependencies
+from lodgeline.operators.profile import daily_profile, quality_drift
+from lodgeline.session import load_table, stored
+
+#: Columns that say where a listing is.
+PLACE_COLUMNS = ("street", "neighbourhood", "neighbourhood_cleansed", "neighbourhood_group_cleansed", "city", "state", "zipcode",
+                 "market", "smart_location", "country_code", "country")
 
 
 def _rules_for(spark: SparkSession, root: str, df: DataFrame) -> list[q.Rule]:
@@ -36,6 +42,17 @@ def draft_quality_rules(spark: SparkSession, root: str, max_values: int = 50) ->
     return q.draft_rules(load_table(spark, root, "listings"), max_values)
 
 
+def report_quality_drift(spark: SparkSession, root: str, days: int = 31, min_rows: int = 100) -> DataFrame:
+    """Each scrape day's columns beside the month before, from profiles that are written once."""
+    profile = stored(daily_profile(load_table(spark, root, "listings")), "profile")
+    return quality_drift(profile, days, min_rows)
+
+
+def find_column_dependencies(spark: SparkSession, root: str, columns: tuple[str, ...] = PLACE_COLUMNS, max_size: int = 2, max_share: float = 0.01) -> DataFrame:
+    """Which place columns determine others, and how many rows break each dependency."""
+    return find_dependencies(load_table(spark, root, "listings"), columns, max_size, max_share)
+
+
 def _rules_of_kind(spark: SparkSession, root: str, kind: str) -> DataFrame:
     df = load_table(spark, root, "listings")
     rules = [r for r in _rules_for(spark, root, df) if r.rule == kind]
