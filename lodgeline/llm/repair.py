@@ -22,8 +22,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgeline.llm.common import stored
-
 DELETE, INSERT, RECAST, CUT_OFF = 2, 5, 1, 5
 LETTERS = np.frombuffer(b" DIKR", np.uint8)
 #: What was written last: nothing, a system turn, a user's, an assistant's.
