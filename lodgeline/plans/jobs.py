@@ -17,7 +17,8 @@ from lodgeline.operators.cleaning import add_partition_keys, clean_days, clean_l
 from lodgeline.operators.features import build_model_table
 from lodgeline.operators.filters import filter_day, is_all_days, parse_day
 from lodgeline.operators.quality import QualityGateError, enforce_gate, load_rules, quality_report, schema_diff
-from lodgeline.sources.tables import read_table, write_partition, write_partitioned
+from lodgeline.session import stored
+from lodgeline.sources.tables import read_if_present, read_table, write_partition, write_partitioned
 from lodgeline.spec import LISTINGS, ListingsSpec
 
 
@@ -42,18 +43,20 @@ def stage_deliveries(rows: DataFrame, file_column: str, staged_path: str, run_da
     ``file_column`` names the file of each row.  With a ``run_date`` only that day is read and replaced.
     Days that a file no longer holds are emptied of its rows.
     """
+    spark = rows.sparkSession
     keys = [*spec.partition_columns, DELIVERY_COLUMN]
     delivery = F.concat(F.lit("file-"), F.hex(F.xxhash64(file_column)))
     staged = filter_day(stage(rows.withColumn(DELIVERY_COLUMN, delivery), spec), run_date).drop(file_column)
+    files, now = rows.select(delivery.alias(DELIVERY_COLUMN)).distinct(), staged.select(*keys).distinct()
+    # A small table beside the staged one lists each delivery's days, so the staged table itself is never searched.
+    days_path = f"{staged_path.rstrip('/')}-days"
+    known = read_if_present(spark, days_path, now.schema).join(files, DELIVERY_COLUMN, "left_semi").select(*keys)
+    stale = filter_day(known, run_date).exceptAll(now).collect()
+    days = stored(known.union(now).distinct(), "delivery-days")
     write_partitioned(staged, staged_path, keys)
-    # The partitions of the same files that got no rows this time: a few folders, found by their names.
-    schema = T.StructType([f for f in staged.schema if f.name not in keys] + [staged.schema[k] for k in keys])
-    before = filter_day(read_table(rows.sparkSession, staged_path, schema), run_date).select(*keys).distinct()
-    files = rows.select(delivery.alias(DELIVERY_COLUMN)).distinct()
-    now = staged.select(*keys).distinct()
-    stale = before.join(files, DELIVERY_COLUMN, "left_semi").select(*keys).exceptAll(now).collect()
     for row in stale:
         write_partition(staged.limit(0), staged_path, {k: row[k] for k in keys})
+    write_partitioned(days, days_path, [DELIVERY_COLUMN])
 
 
 def _write_days(df: DataFrame, path: str, run_date: str | dt.date | None, spec: ListingsSpec,
