@@ -6,6 +6,8 @@ plan stays a single whole-stage-codegen span over the scan.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,10 @@ from lodgeline import functions as lf
 from lodgeline.spec import LISTINGS, ListingsSpec
 
 
+#: Rows of one day that a single task cleans and writes.
+ROWS_PER_TASK = 200_000
+
+
 def add_partition_keys(df: DataFrame, spec: ListingsSpec = LISTINGS, legacy: bool = False) -> DataFrame:
     """Append ``year``, ``month``, ``day`` of the row's date column (UTC)."""
     keys = lf.legacy_partition_keys if legacy else lf.partition_keys
@@ -83,15 +89,20 @@ def clean_listings(staged: DataFrame, spec: ListingsSpec = LISTINGS) -> DataFram
     return dedup_rows(staged.withColumns(cleaned_columns(staged, spec)))
 
 
-def clean_days(staged: DataFrame, spec: ListingsSpec = LISTINGS, parts_per_day: int = 8) -> DataFrame:
+def clean_days(staged: DataFrame, spec: ListingsSpec = LISTINGS, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """``clean_listings`` for a table written by day: rows are shuffled once, for both the duplicates and the write.
 
-    Equal rows have the same day and the same hash, so they meet in one of the day's ``parts_per_day`` parts.  Raise
-    that number where a day is too large for so many tasks.
+    Equal rows have the same day and the same hash, so they meet in one of the day's parts.  A day has as many parts
+    as its number of rows asks for.
     """
+    keys = list(spec.partition_columns)
+    day = F.concat_ws("-", *(F.col(k).cast("string") for k in keys))
+    # one entry for each day that a single task can't take; only the day keys are read for it
+    sizes = staged.groupBy(day.alias("day")).agg(F.ceil(F.count("*") / rows_per_task).alias("parts")).where("parts > 1").collect()
+    parts = F.from_json(F.lit(json.dumps({r.day: r.parts for r in sizes})), "map<string,int>")
     cleaned = staged.withColumns(cleaned_columns(staged, spec))
-    part = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in cleaned.columns]), F.lit(parts_per_day))
-    dealt = cleaned.withColumn("_part", part).repartition(*spec.partition_columns, "_part")
+    part = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in cleaned.columns]), F.coalesce(F.try_element_at(parts, day), F.lit(1)))
+    dealt = cleaned.withColumn("_part", part).repartition(*keys, "_part")
     return dedup_rows(dealt).drop("_part")
 
 

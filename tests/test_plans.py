@@ -96,3 +96,11 @@ def test_day_that_loses_its_last_trainable_row_is_emptied(spark, sf001, scratch)
     assert jobs.reprocess_day(spark, *paths, day).count() == 0
     assert spark.read.parquet(paths[2]).count() == others
     assert jobs.reprocess_day(spark, *paths, "1999-01-01").count() == 0  # a day that no table has
+
+
+def test_large_days_are_cleaned_by_more_tasks(spark, sf001):
+    staged = jobs.stage(load_table(spark, sf001, "listings"))
+    dealt = clean_days(staged.unionByName(staged), rows_per_task=20)
+    tasks = dealt.select("year", "month", "day", F.spark_partition_id().alias("task")).groupBy("year", "month", "day").agg(F.count("*").alias("n"), F.countDistinct("task").alias("tasks")).collect()
+    assert max(r.tasks for r in tasks) > 1
+    assert sorted(map(repr, dealt.collect())) == sorted(map(repr, clean_days(staged).collect()))
