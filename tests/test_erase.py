@@ -17,8 +17,8 @@ TABLES = ("staged", "cleaned", "model")
 
 @pytest.fixture
 def listings(spark, odd_dir):
-    """Rows of two weeks and those without a date; every day is a folder to write."""
-    return load_table(spark, odd_dir, "listings").where("last_scraped IS NULL OR last_scraped BETWEEN '2019-03-01' AND '2019-03-15'")
+    """Rows of ten months and those without a date."""
+    return load_table(spark, odd_dir, "listings").where("last_scraped IS NULL OR last_scraped BETWEEN '2019-01-01' AND '2019-11-30'")
 
 
 def build(spark, listings, root):
@@ -44,18 +44,19 @@ def test_sizes_match_sql(spark, root_dir, folder):
 
 
 def test_tables_equal_those_built_without_the_hosts(spark, listings, scratch):
-    busiest = [r.host_id for r in listings.groupBy("host_id").count().orderBy(F.desc("count"), "host_id").limit(2).collect()]
+    days = listings.where("price IS NOT NULL").groupBy("host_id").agg(F.countDistinct("last_scraped").alias("days"), F.count("*").alias("n"))
+    hosts = [r.host_id for r in days.where("days BETWEEN 1 AND 3").orderBy(F.desc("n"), "host_id").limit(2).collect()]
     # a whole day of one host, which has to end up empty, and a listing that has changed hosts
-    one = listings.where(F.col("host_id") == busiest[0]).limit(1)
+    one = listings.where(F.col("host_id") == hosts[0]).limit(1)
     alone = one.withColumn("last_scraped", F.lit("2001-02-03 12:00:00").cast(listings.schema["last_scraped"].dataType))
     listings = listings.union(alone).union(one.withColumn("host_id", F.lit(-5).cast(listings.schema["host_id"].dataType)))
     listings.write.parquet(f"{scratch}/listings")
     listings = spark.read.parquet(f"{scratch}/listings")
     paths = build(spark, listings, f"{scratch}/all")
-    want = build(spark, listings.where(~F.col("host_id").isin(busiest)), f"{scratch}/without")
+    want = build(spark, listings.where(~F.col("host_id").isin(hosts)), f"{scratch}/without")
     old = [files(p) for p in paths]
 
-    report = erase.erase_hosts(spark, *paths, busiest).collect()
+    report = erase.erase_hosts(spark, *paths, hosts).collect()
     for path, expected in zip(paths, want):
         assert contents(spark, path) == contents(spark, expected)
     assert ("staged", 2001, 2, 3, 1, 0) in [tuple(r) for r in report]
@@ -66,7 +67,7 @@ def test_tables_equal_those_built_without_the_hosts(spark, listings, scratch):
         assert same_day and same_day <= files(path)
 
     left = [files(p) for p in paths]
-    again = erase.erase_hosts(spark, *paths, [*busiest, -999]).collect()
+    again = erase.erase_hosts(spark, *paths, [*hosts, -999]).collect()
     assert all(r.n_before == r.n_after for r in again) and [files(p) for p in paths] == left
 
 
