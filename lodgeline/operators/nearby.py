@@ -2,6 +2,9 @@
 
 Places are points on a sphere of radius 1.  A grid of cubes around it has no seams at the poles or the date line: whatever lies
 within a cube's width of a point is in one of the 27 cubes around it.
+
+Tables here grow with the listings, and compressed files make them look small to the planner.  Joins therefore ask for a
+merge of sorted rows, so that no table is gathered on the driver.
 """
 
 from __future__ import annotations
@@ -59,12 +62,12 @@ def nearest(places: DataFrame, k: int, alike: tuple[str, ...] = ALIKE) -> DataFr
     by_level = stored(by_level.withColumn("cube", cube(F.col("width"))), "cubes")
     full = by_level.groupBy(*alike, "level", "cube").agg(F.count("*").alias("n")).where(F.col("n") > k).drop("n")
     own = at.withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(LEVELS - 1)))).withColumn("cube", cube(F.lit(WIDEST) / F.pow(F.lit(2.0), "level")))
-    deepest = own.join(full, [*alike, "level", "cube"], "left_semi").groupBy("id").agg((F.max("level") - 1).alias("level"))
-    searching = at.join(deepest, "id", "left").withColumn("level", F.coalesce("level", F.lit(0)))
+    deepest = own.join(full.hint("merge"), [*alike, "level", "cube"], "left_semi").groupBy("id").agg((F.max("level") - 1).alias("level"))
+    searching = at.join(deepest.hint("merge"), "id", "left").withColumn("level", F.coalesce("level", F.lit(0)))
     searching = searching.withColumn("cube", F.explode(cubes_around(F.lit(WIDEST) / F.pow(F.lit(2.0), "level"))))
     place = F.struct("latitude", "longitude")
     found = (searching.select("id", *alike, "level", "cube", place.alias("here"))
-             .join(by_level.select(F.col("id").alias("other"), *alike, "level", "cube", "price", place.alias("there")), [*alike, "level", "cube"])
+             .join(by_level.select(F.col("id").alias("other"), *alike, "level", "cube", "price", place.alias("there")).hint("merge"), [*alike, "level", "cube"])
              .where("id != other").select("id", "other", "price", F.round(metres("here", "there")).cast("bigint").alias("distance_m")))
     order = Window.partitionBy("id").orderBy("distance_m", "other")
     return found.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= k).drop("_rank")
@@ -85,7 +88,7 @@ def suggest_prices(rows: DataFrame, k: int = 10) -> DataFrame:
         F.transform(F.array_sort(F.collect_list(F.struct("distance_m", "other"))), lambda x: x["other"]).alias("comparable_ids"),
         F.max("distance_m").alias("farthest_m"), F.median(F.col("price").cast("double")).alias("suggested_price"))
     nobody = F.array().cast("array<bigint>")
-    return newest.join(near, "id", "left").select("id", "last_scraped", "price", F.coalesce("comparable_ids", nobody).alias("comparable_ids"), "farthest_m", "suggested_price")
+    return newest.join(near.hint("merge"), "id", "left").select("id", "last_scraped", "price", F.coalesce("comparable_ids", nobody).alias("comparable_ids"), "farthest_m", "suggested_price")
 
 
 def link_homes(rows: DataFrame, radius_m: float = 100.0, min_share: float = 0.5) -> DataFrame:

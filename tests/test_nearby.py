@@ -55,3 +55,10 @@ def test_linked_homes_match_all_pairs(spark):
     got = {r.id: (r.home_id, r.n_ids) for r in nearby.link_homes(frame).collect()}
     assert got == {i: (g, list(group.values()).count(g)) for i, g in group.items()}
     assert len(set(group.values())) < len(group) and got[72] == (71, 2)
+
+
+def test_no_listings_are_broadcast(spark):
+    rows = [(i, "a", 2, 5.0, 48.0 + i / 1000, 11.0) for i in range(20)]
+    frame = spark.createDataFrame(rows, "id bigint, room_type string, accommodates int, price double, latitude double, longitude double")
+    frame = frame.selectExpr("*", "timestamp'2019-03-03' AS last_scraped")
+    assert "Broadcast" not in nearby.suggest_prices(frame, 3)._jdf.queryExecution().executedPlan().toString()
