@@ -6,28 +6,19 @@ at any point and run again: what is still to be erased is found from the tables
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeline.operators.features import build_model_table
 from lodgeline.operators.seen import BATCH
 from lodgeline.plans import jobs, tables
 from lodgeline.session import load_table, stored, workspace
-from lodgeline.sources.tables import read_table, write_partition, write_partitioned
+from lodgeline.sources.tables import in_partitions, read_table, write_partition, write_partitioned
 from lodgeline.spec import LISTINGS, ListingsSpec
 
 
-def _within(partitions: Iterable[Row], keys: Sequence[str]) -> Column:
-    """Whether a row lies in one of ``partitions``; only partition columns are used, so the scan skips all other folders."""
-    def name(values: Iterable[Column]) -> Column:
-        return F.concat_ws("/", *(F.coalesce(v.cast("string"), F.lit("")) for v in values))
-
-    wanted = ["/".join("" if p[k] is None else str(p[k]) for k in keys) for p in partitions]
-    return name(F.col(k) for k in keys).isin(wanted)
-
-
 def _replace(kept: DataFrame, path: str, keys: Sequence[str], touched: list[Row]) -> None:
     """Replace the ``touched`` partitions of a table by ``kept``; those without rows in it are emptied."""
     left = {tuple(r) for r in kept.select(*keys).distinct().collect()}
@@ -70,8 +61,8 @@ def erase_hosts(spark: SparkSession, staged_path: str, cleaned_path: str, model_
             # days on which none of their rows was fit for the model table stay as they are
             changed = build_model_table(rows.where(theirs), spec).select(*days).distinct().collect()
             if changed:
-                _replace(build_model_table(rows.where(_within(changed, days) & stay), spec), model_path, days, changed)
-        _replace(rows.where(_within(touched, keys) & stay), paths[table], keys, touched)
+                _replace(build_model_table(rows.where(in_partitions(changed, days) & stay), spec), model_path, days, changed)
+        _replace(rows.where(in_partitions(touched, keys) & stay), paths[table], keys, touched)
     after = sizes("n_after").withColumnsRenamed({k: f"_{k}" for k in ["table_name", *days]})
     same = F.lit(True)
     for key in ["table_name", *days]:
