@@ -8,6 +8,8 @@ import numpy as np
 import pandas as pd
 
 from lodgeline.llm import minhash
+from lodgeline.llm.common import dealt_pairs
+from lodgeline.operators import components
 
 SCHEMA = "doc_id bigint, text string, signature int, key int"
 
@@ -74,3 +76,10 @@ def test_whole_keys_over_batches():
         frames = [f["key"].tolist() for f in minhash.whole_keys(iter([pd.DataFrame({"key": []}), *batches]))]
         assert sum(frames, []) == keys
         assert all(not set(a) & set(b) for a, b in zip(frames, frames[1:]))
+
+
+def test_no_table_of_documents_is_broadcast(spark):
+    docs = spark.createDataFrame([(i, f"one two three four five six seven {i % 3}") for i in range(9)], "doc_id bigint, text string")
+    keyed = spark.range(9).selectExpr("id % 3 AS key", "id AS item")
+    for found in (minhash.near_copies(docs), dealt_pairs(keyed, 2), components._large_star(keyed.toDF("a", "b")), components._small_star(keyed.toDF("a", "b"))):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
