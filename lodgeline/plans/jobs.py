@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lodgeline.operators.cleaning import add_partition_keys, clean_days, clean_listings_legacy
+from lodgeline.operators.cleaning import add_partition_keys, clean_listings_legacy, clean_stored_days
 from lodgeline.operators.features import build_model_table
 from lodgeline.operators.filters import filter_day, is_all_days, parse_day
 from lodgeline.operators.quality import QualityGateError, enforce_gate, load_rules, quality_report, schema_diff
@@ -53,7 +53,8 @@ def stage_deliveries(rows: DataFrame, file_column: str, staged_path: str, run_da
     known = read_if_present(spark, days_path, now.schema).join(files, DELIVERY_COLUMN, "left_semi").select(*keys)
     stale = filter_day(known, run_date).exceptAll(now).collect()
     days = stored(known.union(now).distinct(), "delivery-days")
-    write_partitioned(staged, staged_path, keys)
+    # a file's rows lie together, so each delivery is written where it is read
+    write_partitioned(staged, staged_path, keys, rebalance=False)
     for row in stale:
         write_partition(staged.limit(0), staged_path, {k: row[k] for k in keys})
     write_partitioned(days, days_path, [DELIVERY_COLUMN])
@@ -97,7 +98,7 @@ def clean_job(spark: SparkSession, staged_path: str, cleaned_path: str,
     staged table's ``schema`` an empty table can be read too.
     """
     staged = filter_day(read_table(spark, staged_path, schema).drop(DELIVERY_COLUMN), run_date)
-    cleaned = (clean_listings_legacy if legacy else clean_days)(staged, spec)
+    cleaned = (clean_listings_legacy if legacy else clean_stored_days)(staged, spec)
     if legacy:
         write_partitioned(cleaned, cleaned_path, spec.partition_columns)
     else:

@@ -7,11 +7,11 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from lodgeline.operators.cleaning import clean_days, clean_listings
+from lodgeline.operators.cleaning import clean_days, clean_listings, clean_stored_days
 from lodgeline.operators.filters import filter_date_range, filter_day
 from lodgeline.plans import audits, columns, model, quality, selections, tables
 from lodgeline.plans import jobs
-from lodgeline.session import load_table
+from lodgeline.session import load_table, stored
 from lodgeline.sources.tables import read_table as read_path
 from lodgeline.sources.tables import write_partition, write_partitioned
 from lodgeline.spec import LISTINGS
@@ -98,6 +98,20 @@ def test_day_that_loses_its_last_trainable_row_is_emptied(spark, sf001, scratch)
     assert jobs.reprocess_day(spark, *paths, "1999-01-01").count() == 0  # a day that no table has
 
 
+def test_only_rows_with_copies_are_shuffled_for_cleaning(spark, odd_dir):
+    staged = jobs.stage(load_table(spark, odd_dir, "listings"))
+    # made-up copies: some are equal at once, others only after cleaning
+    spaced = staged.limit(30).withColumn("summary", F.concat(F.lit("  "), "summary", F.lit("  ")))
+    staged = stored(staged.unionByName(staged.limit(20)).unionByName(spaced), "staged-test")
+    want = sorted(map(repr, clean_listings(staged).collect()))
+    cleaned = clean_stored_days(staged)
+    text = plan(cleaned)
+    assert text.count("Exchange") - text.count("BroadcastExchange") == 1
+    assert "LeftSemi" in text[text.index("Exchange hashpartitioning"):]  # the shuffle takes only rows that may have a copy
+    assert sorted(map(repr, cleaned.collect())) == want
+    assert sorted(map(repr, clean_stored_days(staged, most_repeated=0).collect())) == want
+
+
 def test_large_days_are_cleaned_by_more_tasks(spark, sf001):
     staged = jobs.stage(load_table(spark, sf001, "listings"))
     dealt = clean_days(staged.unionByName(staged), rows_per_task=20)
