@@ -22,7 +22,8 @@ from lodgeline.spec import LISTINGS, ListingsSpec
 def _replace(kept: DataFrame, path: str, keys: Sequence[str], touched: list[Row]) -> None:
     """Replace the ``touched`` partitions of a table by ``kept``; those without rows in it are emptied."""
     left = {tuple(r) for r in kept.select(*keys).distinct().collect()}
-    write_partitioned(kept, path, keys)
+    # the rows come from files of the same days, so they are written where they are read
+    write_partitioned(kept, path, keys, rebalance=False)
     nothing = kept.sparkSession.createDataFrame([], kept.schema)
     for partition in touched:
         if tuple(partition[k] for k in keys) not in left:

@@ -11,6 +11,7 @@ from lodgeline.plans import erase, jobs
 from lodgeline.session import load_table
 from lodgeline.sources.tables import read_table
 from tests.conftest import duck, rows_of_duck, rows_of_spark
+from tests.test_plans import plan
 
 TABLES = ("staged", "cleaned", "model")
 
@@ -102,3 +103,18 @@ def test_deliveries_keep_their_folders(spark, listings, scratch):
     want = rows_of_spark(before)
     erase.erase_hosts(spark, staged, cleaned, model, [host])
     assert rows_of_spark(read_table(spark, staged).groupBy(jobs.DELIVERY_COLUMN).count()) == want
+
+
+def test_days_are_rewritten_without_a_shuffle(spark, listings, scratch, monkeypatch):
+    paths = build(spark, listings, scratch)
+    host = listings.where("host_id IS NOT NULL AND last_scraped IS NOT NULL").first().host_id
+    written = []
+    write = erase.write_partitioned
+
+    def watched(df, path, keys, **how):
+        written.append("Exchange" in plan(df.hint("rebalance", *keys) if how.get("rebalance", True) else df))
+        write(df, path, keys, **how)
+
+    monkeypatch.setattr(erase, "write_partitioned", watched)
+    erase.erase_hosts(spark, *paths, [host])
+    assert written and not any(written)
