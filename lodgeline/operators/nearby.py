@@ -39,6 +39,12 @@ def cubes_around(width: Column) -> Column:
     return F.array(*(cube(width, (i, j, k)) for i in steps for j in steps for k in steps))
 
 
+def cubes_within(reach: float, width: float) -> Column:
+    """The cubes that hold all places within ``reach`` of a point: up to eight, as ``width`` is more than twice the reach."""
+    sides = {c: [F.floor((F.col(c) + by) / width).alias(c) for by in (-reach, reach)] for c in "xyz"}
+    return F.array_distinct(F.array(*(F.struct(x, y, z) for x in sides["x"] for y in sides["y"] for z in sides["z"])))
+
+
 def metres(a: str, b: str) -> Column:
     """Great-circle distance between the places of two structs with ``latitude`` and ``longitude``."""
     lat_a, lat_b = F.radians(f"{a}.latitude"), F.radians(f"{b}.latitude")
@@ -98,7 +104,7 @@ def link_homes(rows: DataFrame, radius_m: float = 100.0, min_share: float = 0.5)
     regard to case.  Ids match when any of their rows do, and matches link further ids.  Rows without a name or a place match
     nothing.
 
-    Rows are compared only where they share one of their rarest words in neighbouring cubes: names that have so many words in
+    Rows are compared only where they share one of their rarest words in a cube that one lies in and the other reaches: names that have so many words in
     common can't differ in all of the rarest.  A place with very many listings is thereby split by their names.
     """
     words = F.array_sort(F.array_distinct(F.filter(F.split(F.lower("name"), r"[ \t\r\n]+"), lambda w: w != "")))
@@ -115,9 +121,10 @@ def link_homes(rows: DataFrame, radius_m: float = 100.0, min_share: float = 0.5)
     keyed = items.join(ranked, "words").select("least", "words", F.struct("latitude", "longitude").alias("place"), *(c.alias(name) for name, c in on_sphere().items()),
                                                F.explode(F.transform(F.slice("ranked", 1, n_rarest), lambda r: r["word"])).alias("word"))
     keyed = stored(keyed, "rare-words")
-    width = F.lit(1.000001 * radius_m / EARTH_M)
-    here = keyed.select("word", F.col("least").alias("a"), F.col("words").alias("words_a"), F.col("place").alias("here"), F.explode(cubes_around(width)).alias("cube"))
-    there = keyed.select("word", F.col("least").alias("b"), F.col("words").alias("words_b"), F.col("place").alias("there"), cube(width).alias("cube"))
+    reach = 1.000001 * radius_m / EARTH_M
+    width = 4 * reach  # most places reach only one or two such cubes
+    here = keyed.select("word", F.col("least").alias("a"), F.col("words").alias("words_a"), F.col("place").alias("here"), F.explode(cubes_within(reach, width)).alias("cube"))
+    there = keyed.select("word", F.col("least").alias("b"), F.col("words").alias("words_b"), F.col("place").alias("there"), cube(F.lit(width)).alias("cube"))
     alike = F.size(F.array_intersect("words_a", "words_b")) >= min_share * F.size(F.array_union("words_a", "words_b"))
     matches = here.join(there, ["word", "cube"]).where("a < b").where(alike & (metres("here", "there") <= radius_m)).select("a", "b")
 

@@ -6,6 +6,8 @@ import math
 import random
 import statistics
 
+from pyspark.sql import functions as F
+
 from lodgeline.operators import nearby
 
 
@@ -62,3 +64,14 @@ def test_no_listings_are_broadcast(spark):
     frame = spark.createDataFrame(rows, "id bigint, room_type string, accommodates int, price double, latitude double, longitude double")
     frame = frame.selectExpr("*", "timestamp'2019-03-03' AS last_scraped")
     assert "Broadcast" not in nearby.suggest_prices(frame, 3)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_cubes_within_reach_are_few_and_leave_nothing_out(spark):
+    rng, reach, width = random.Random(5), 1.0, 4.0
+    near = [[rng.uniform(0, 40) for _ in "xyz"] for _ in range(400)]
+    rows = [(*p, *(v + rng.uniform(-1, 1) for v in p)) for p in near]
+    places = spark.createDataFrame(rows, "x double, y double, z double, x2 double, y2 double, z2 double")
+    there = F.struct(*(F.floor(F.col(f"{c}2") / width).alias(c) for c in "xyz"))
+    found = places.select(F.size(nearby.cubes_within(reach, width)).alias("n"), F.array_contains(nearby.cubes_within(reach, width), there).alias("found")).collect()
+    assert all(r.found for r in found)
+    assert max(r.n for r in found) <= 8 and sum(r.n for r in found) < 5 * len(found)
