@@ -83,3 +83,13 @@ def test_no_table_of_documents_is_broadcast(spark):
     keyed = spark.range(9).selectExpr("id % 3 AS key", "id AS item")
     for found in (minhash.near_copies(docs), dealt_pairs(keyed, 2), components._large_star(keyed.toDF("a", "b")), components._small_star(keyed.toDF("a", "b"))):
         assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_groups_do_not_depend_on_how_ids_reach_the_texts(spark, monkeypatch):
+    words = [f"word{i}" for i in range(40)]
+    texts = [" ".join(words), " ".join([*words[:-1], "other"]), "something else entirely with other words", " ".join(words)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    want = [(0, 0), (1, 0), (2, 2), (3, 0)]
+    for most in (0, minhash.MOST_SENT):
+        monkeypatch.setattr(minhash, "MOST_SENT", most)
+        assert sorted((r.doc_id, r.component_id) for r in minhash.near_copies(docs, words_per_shingle=2).collect()) == want
