@@ -6,6 +6,7 @@ import random
 
 import pytest
 from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from lodgeline.operators import model as m
@@ -82,6 +83,28 @@ def test_training_recovers_a_planted_price_and_reloads(spark, scratch):
     assert again.path == result.path
 
 
+def test_fit_over_chosen_slots_equals_fit_over_all(spark):
+    # Rows made up for the test: prices depend on the beds and two of many texts.
+    rnd = random.Random(7)
+    data = [(beds, text, 20.0 * beds + {"t0": 90.0, "t1": -60.0}.get(text, 0.0) + rnd.uniform(-5, 5))
+            for beds, text in ((rnd.randint(1, 6), f"t{min(rnd.randint(0, 9), rnd.randint(0, 400))}") for _ in range(600))]
+    data += [(i % 6 + 1, f"once{i}", 20.0 * (i % 6 + 1)) for i in range(300)]
+    rows = m.feature_hasher(["beds", "text"], 1 << 12).transform(spark.createDataFrame(data, "beds int, text string, label double")).persist()
+    fitted = m.fit_prices(rows, 1.0)
+    whole = LinearRegression(regParam=1.0, elasticNetParam=1.0, tol=1e-9, solver="l-bfgs").fit(rows)
+    got = [r.prediction for r in fitted.transform(rows).orderBy("beds", "text", "label").collect()]
+    want = [r.prediction for r in whole.transform(rows).orderBy("beds", "text", "label").collect()]
+    assert got == pytest.approx(want, abs=0.5)
+    # what an iteration sends to the driver follows the slots with a weight, not all that the rows set
+    assert whole.numFeatures == 1 << 12 and 3 <= fitted.stages[-1].numFeatures < 200
+
+
+def test_fit_of_equal_prices_predicts_that_price(spark):
+    rows = spark.createDataFrame([(i % 3, f"t{i}", 50.0) for i in range(30)], "beds int, text string, label double")
+    hashed = m.feature_hasher(["beds", "text"], 64).transform(rows)
+    assert {round(r.prediction, 6) for r in m.fit_prices(hashed, 1.0).transform(hashed).collect()} == {50.0}
+
+
 def test_r2_metrics_formula(spark):
     df = spark.createDataFrame([(1.0, 1.5, "test"), (2.0, 2.0, "test"), (3.0, 2.5, "test"), (9.0, 0.0, "train")],
                                "label double, prediction double, side string")
