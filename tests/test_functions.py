@@ -34,6 +34,11 @@ def test_flags_ignore_case(session):
     assert apply(session, lf.to_boolean, values) == [True, True, False, False, None, None, None, None, None, None]
 
 
+def test_trim_blank_removes_blanks_at_both_ends_only(session):
+    values = [" \t\r\n a \t b\r\n", "a", " \n\t", "", None, "a \u2028", "\u00a0a ", "a \u0085"]
+    assert apply(session, lf.trim_blank, values) == ["a \t b", "a", None, None, None, "a \u2028", "\u00a0a", "a \u0085"]
+
+
 def test_flags_exact(session):
     values = ["t", "T", "f", "F", None, "true"]
     got = apply(session, lambda c: lf.to_boolean(c, case_sensitive=True), values)
