@@ -61,14 +61,16 @@ def daily_sums(rows: DataFrame) -> DataFrame:
             for date, values in batch.groupby("date")["values"]:
                 table = np.stack(values.to_numpy())
                 sums[date] = sums.get(date, 0.0) + (table.T @ table).ravel()
-        yield pd.DataFrame({"date": list(sums), "sums": list(sums.values())})
+        if sums:  # an empty column has no type that fits a date
+            yield pd.DataFrame({"date": list(sums), "sums": list(sums.values())})
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums = {}
         for batch in batches:
             for date, part in zip(batch["date"], batch["sums"]):
                 sums[date] = sums.get(date, 0.0) + part
-        yield pd.DataFrame({"date": list(sums), "sums": list(sums.values())})
+        if sums:
+            yield pd.DataFrame({"date": list(sums), "sums": list(sums.values())})
 
     schema = "date date, sums array<double>"
     return rows.mapInPandas(multiply, schema).repartition("date").mapInPandas(add_up, schema)
