@@ -295,6 +295,18 @@ def test_words_are_remembered_over_generations(monkeypatch):
     assert len(encoder.later) + len(encoder.before[" "]) < 100
 
 
+def test_latin_words_need_no_whole_tokenizer(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = ["It's the end.\nNext, 3,000 of 'em (they'd say \u00e9t\u00e9's)\n", " two  gaps\t and\r\n\n a tail ", "a_b x1y2 \x00\x1c\x7f 'sun' ''ll \u00c6on\n\n\u00fcber", "", " "]
+    others = ["\u4e2d\u6587 \u00d7 \u0663 word\u00a0word \u00b2x", "the end<|endoftext|>of it"]
+    encoder = tokenfiles.Encoder(path, 2, "<u4")
+    want = [np.array(e.ids + [2], "<u4").tobytes() for e in encoder.tokenizer.encode_batch(texts + others, add_special_tokens=False)]
+    assert encoder.encode(texts + others) == want
+    encoder = tokenfiles.Encoder(path, 2, "<u4")
+    monkeypatch.setattr(encoder, "_whole", None)
+    assert encoder.encode(texts) == want[:len(texts)]
+
+
 def test_free_licence_is_not_read_into_a_restricted_one(spark):
     texts = ["licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 licence", "a Creative Commons Attribution 4.0 licence"]
     got = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
