@@ -241,6 +241,13 @@ def test_pasted_passage_is_found(spark, none):
     assert passages.repeated_passages(none).count() == 0
 
 
+def test_paragraphs_end_with_lines_and_sentences():
+    text = "\n one two three four five six seven. Eight nine ten eleven twelve thirteen\r\n\n\tfourteen\x0bfifteen\x0csixteen seventeen eighteen nineteen? "
+    starts, sizes, shingles = passages.paragraphs(text)
+    assert (starts.tolist(), sizes.tolist(), len(shingles)) == ([0, 7, 13], [7, 6, 6], 15)
+    assert [len(part) for part in passages.paragraphs(" \n.\n ")] == [0, 0, 0]
+
+
 def test_passage_from_within_sentences_is_found(spark):
     plain = lambda seed, n: prose(seed, n).replace(".", "")
     broken = f"{plain(1001, 8)}. {plain(1002, 25)}. {plain(1003, 18)}"
